@@ -62,20 +62,22 @@ def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
 
 
 def lookup_first(df: DataFrame, catalog: DataFrame, keys: Sequence[tuple[str, str]],
-                 order: Column | str, take: Sequence[str]) -> DataFrame:
+                 order: Column | str, take: Sequence[str] | dict[str, str]) -> DataFrame:
     """Left-joins the first catalog row whose keys equal the row's keys.
 
     ``keys`` pairs a ``df`` column with a catalog column; ``order`` ranks
     catalog rows, the smallest winning.  The catalog is first reduced to one
     row per key with ``min_by`` (a partial aggregation, no sort), so the join
-    can never multiply rows.
+    can never multiply rows.  ``take`` names the catalog columns to attach,
+    or maps them to new names.
     """
+    names = dict(take) if isinstance(take, dict) else {c: c for c in take}
     cat_keys = [c for _, c in keys]
     order_col = F.col(order) if isinstance(order, str) else order
     best = (catalog.groupBy(*cat_keys)
-            .agg(F.min_by(F.struct(*[F.col(c) for c in take]), order_col).alias("__hit"))
+            .agg(F.min_by(F.struct(*[F.col(c) for c in names]), order_col).alias("__hit"))
             .select(*[F.col(c).alias(f"__k{i}") for i, c in enumerate(cat_keys)],
-                    *[F.col(f"__hit.{c}").alias(c) for c in take]))
+                    *[F.col(f"__hit.{c}").alias(n) for c, n in names.items()]))
     cond = None
     for i, (left, _) in enumerate(keys):
         c = df[left] == best[f"__k{i}"]
