@@ -35,7 +35,8 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        if v == 0:
+        if abs(v) < 1e-9:
+            # differences in summation order leave noise around zero
             return 0.0
         # relative rounding so large and small values compare alike
         mag = math.floor(math.log10(abs(v)))
