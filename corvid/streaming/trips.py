@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from corvid.functions.columns import label
 from corvid.operators.relational import bounded_broadcast
-from corvid.plans.trips import ZONE_ATTRS, enrich_trips
+from corvid.plans.trips import ENRICHED_TRIPS_SQL, ZONE_ATTRS, enrich_trips
 from corvid.session import scratch_path
 from corvid.sources.tables import SCHEMAS, read_table
 
@@ -148,9 +148,4 @@ def run_stream_monthly_trip_counts(spark: SparkSession, data_dir: str) -> DataFr
 
 # SQL statement of the final enriched table, over tables named trips and zones.
 
-def _stream_enriched_sql() -> str:
-    from corvid.plans.trips import ENRICHED_TRIPS_SQL
-    return f"SELECT {', '.join(STREAM_COLUMNS)} FROM ({ENRICHED_TRIPS_SQL})"
-
-
-STREAM_ENRICHED_TRIPS_SQL = _stream_enriched_sql()
+STREAM_ENRICHED_TRIPS_SQL = f"SELECT {', '.join(STREAM_COLUMNS)} FROM ({ENRICHED_TRIPS_SQL})"
