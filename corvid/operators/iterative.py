@@ -3,8 +3,8 @@
 Each round is a join of the edge table with the current vertex state and a
 grouped sum by destination.  The edge table is hash-partitioned by source and
 checkpointed once, so later rounds reuse its layout; the vertex state is
-cached between rounds and checkpointed every few rounds so the plan (and the
-lineage that would have to be recomputed after a lost executor) stays short.
+checkpointed after every job of a few rounds, so the plan (and the lineage
+that would have to be recomputed after a lost executor) stays short.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from corvid.session import cut_lineage
 
 def weighted_pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.17,
                       tol: float = 0.01, max_iter: int | None = None,
-                      checkpoint_every: int = 5) -> DataFrame:
+                      rounds_per_job: int = 2) -> DataFrame:
     """Delta PageRank stopped by tolerance, with edge weights.
 
     ``vertices`` has ``id``; ``edges`` has ``src``, ``dst`` and ``weight``
@@ -30,48 +30,60 @@ def weighted_pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.17
     then scaled to sum to the number of vertices.  Edges with an end that is
     not a vertex are ignored.
 
+    Once no vertex sends, further rounds change nothing, so ``rounds_per_job``
+    rounds are chained into one Spark job (identical shuffles are reused)
+    and the stop test runs once per job; every job ends in a checkpoint.
+
     Returns ``id``, ``pagerank`` and the number of rounds run as ``rounds``.
     """
     ids = vertices.select("id").distinct()
+    n_vertices = ids.count()
+    parts = int(vertices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     known_src = ids.select(F.col("id").alias("src"))
     known_dst = ids.select(F.col("id").alias("dst"))
     e = (edges.join(known_src, "src", "left_semi").join(known_dst, "dst", "left_semi")
          .groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
     out_w = e.groupBy("src").agg(F.sum("weight").alias("out_w"))
+    # edges by source and vertex state by id share one hash partitioning, so
+    # the per-round join of senders with their edges needs no shuffle; only
+    # the messages move, pre-summed per destination in each task
     links = cut_lineage(
         e.join(out_w, "src")
         .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("share"))
-        .repartition("src"))
-
-    state = cut_lineage(ids.select(
+        .repartition(parts, "src"))
+    state = cut_lineage(ids.repartition(parts, "id").select(
         "id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta"),
         F.lit(reset > tol).alias("sends")))
     rounds = 0
     keep = (1.0 - reset)
-    while max_iter is None or rounds < max_iter:
+
+    def step(state: DataFrame) -> DataFrame:
         senders = state.filter("sends").select(F.col("id").alias("src"), "delta")
         msgs = (links.join(senders, "src")
                 .groupBy(F.col("dst").alias("id"))
                 .agg(F.sum(F.col("share") * F.col("delta")).alias("m")))
         got = F.col("m").isNotNull()
         new_delta = F.when(got, keep * F.col("m")).otherwise(F.col("delta"))
-        nxt = (state.join(msgs, "id", "left")
-               .select("id",
-                       (F.col("rank") + F.when(got, keep * F.col("m")).otherwise(0.0)).alias("rank"),
-                       new_delta.alias("delta"),
-                       (got & (new_delta > tol)).alias("sends")))
-        rounds += 1
-        if rounds % checkpoint_every == 0:
-            nxt = cut_lineage(nxt)
-        else:
-            nxt = nxt.cache()
+        return (state.join(msgs, "id", "left")
+                .select("id",
+                        (F.col("rank") + F.when(got, keep * F.col("m")).otherwise(0.0))
+                        .alias("rank"),
+                        new_delta.alias("delta"),
+                        (got & (new_delta > tol)).alias("sends")))
+
+    while max_iter is None or rounds < max_iter:
+        nxt = state
+        for _ in range(rounds_per_job if max_iter is None
+                       else min(rounds_per_job, max_iter - rounds)):
+            nxt = step(nxt)
+            rounds += 1
+        nxt = cut_lineage(nxt)
         active = nxt.agg(F.count_if("sends")).first()[0]
-        state.unpersist()
         state = nxt
         if active == 0:
             break
-    total = state.agg(F.sum("rank"), F.count(F.lit(1))).first()
-    scale = float(total[1]) / total[0] if total[0] else 0.0
+    total = state.agg(F.sum("rank")).first()[0]
+    scale = float(n_vertices) / total if total else 0.0
     return state.select("id", (F.col("rank") * F.lit(scale)).alias("pagerank"),
                         F.lit(rounds).alias("rounds"))
 
