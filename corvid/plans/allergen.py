@@ -262,11 +262,11 @@ def fit_allergen_models(table: DataFrame, c: float = 0.1, trees: int = 25, depth
     n = prepared.count()
     reg = 1.0 / (c * n)
     learners = {
-        "linear_svc": LinearSVC(regParam=reg, standardization=False, maxIter=1000, tol=1e-9),
+        "linear_svc": LinearSVC(regParam=reg, standardization=False, maxIter=50, tol=1e-6),
         "random_forest": RandomForestClassifier(numTrees=trees, maxDepth=depth,
                                                 featureSubsetStrategy="sqrt", seed=seed),
         "logistic": LogisticRegression(regParam=reg, elasticNetParam=0.0, standardization=False,
-                                       maxIter=1000, tol=1e-12, family="binomial"),
+                                       maxIter=200, tol=1e-8, family="binomial"),
     }
     models = {name: PipelineModel(stages=[features, learner.fit(prepared)])
               for name, learner in learners.items()}
