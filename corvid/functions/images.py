@@ -181,3 +181,30 @@ def channel_means_udf(photo: pd.DataFrame) -> pd.Series:
             rgb = to_rgb(im)
             out.append([float(rgb[:, :, k].mean()) for k in range(3)])
     return pd.Series(out)
+
+
+def resize_image_udf(size: tuple[int, int] = (200, 200)):
+    """A UDF returning each photo's pixels resized bilinearly to ``size`` as
+    bytes in the stored layout (after padding to a square first, as the
+    texture features do)."""
+    oh, ow = size
+
+    @pandas_udf(BinaryType())
+    def resize(photo: pd.DataFrame) -> pd.Series:
+        out = []
+        for im in _images(photo):
+            if im is None:
+                out.append(None)
+            else:
+                r = resize_bilinear(pad_square(im).astype(np.float64), (oh, ow))
+                out.append(np.clip(np.rint(r), 0, 255).astype(np.uint8).tobytes())
+        return pd.Series(out)
+    return resize
+
+
+@pandas_udf(ArrayType(DoubleType()))
+def to_tensor_udf(photo: pd.DataFrame) -> pd.Series:
+    """Pixels scaled to [0, 1] with channels first in RGB order (channel,
+    row, column), flattened."""
+    return pd.Series([None if im is None else to_rgb(im).transpose(2, 0, 1).ravel()
+                      for im in _images(photo)])

@@ -149,3 +149,33 @@ def test_classifiers_on_dishes(spark, sf01, scratch):
     assert again.transform(A._texture_vector(table)).count() == table.count()
     cm = A.run_allergen_confusion_matrix(spark, sf01).collect()
     assert len(cm) == 4 * len({(r.model, r.split) for r in rows})
+
+
+def test_image_scan_and_stages(spark, scratch):
+    from corvid.functions.stages import FunctionStage
+    from corvid.sources.images import attach_attributes, read_images
+    from pyspark.ml import Pipeline
+    # a made-up 3 x 4 picture written as PNG by Spark's own encoder is not
+    # available, so write the raw bytes of a tiny BMP by hand
+    import struct
+    w, h = 4, 3
+    row = bytes([10, 20, 30] * w)
+    pad = (4 - len(row) % 4) % 4
+    pixels = (row + b"\0" * pad) * h
+    header = b"BM" + struct.pack("<IHHI", 54 + len(pixels), 0, 0, 54)
+    info = struct.pack("<IiiHHIIiiII", 40, w, h, 1, 24, 0, len(pixels), 2835, 2835, 0, 0)
+    path = os.path.join(scratch, "img")
+    os.makedirs(path)
+    with open(os.path.join(path, "a.bmp"), "wb") as f:
+        f.write(header + info + pixels)
+    imgs = read_images(spark, path, "*.bmp")
+    row0 = imgs.first()
+    assert row0.filename == "a.bmp" and (row0.photo.height, row0.photo.width) == (3, 4)
+    labels = spark.createDataFrame([("a.bmp", "train")], "filename string, split string")
+    joined = attach_attributes(imgs, labels)
+    stage = FunctionStage(lambda df: df.withColumn("t", IM.to_tensor_udf("photo")))
+    out = Pipeline(stages=[stage]).fit(joined).transform(joined).first()
+    assert len(out.t) == 3 * 3 * 4 and out.split == "train"
+    assert out.t[0] == pytest.approx(30 / 255)
+    resized = joined.select(IM.resize_image_udf((8, 8))("photo").alias("r")).first().r
+    assert len(resized) == 8 * 8 * 3
