@@ -9,7 +9,7 @@ from corvid.functions import images as IM
 from corvid.plans import allergen as A
 from corvid.sources.tables import SCHEMAS, read_table
 
-REFERENCE_RE = re.compile(r"\b(?:" + "|".join(A.ALLERGEN_TERMS) + r")(?:\b|[_,])")
+PYTHON_RE = re.compile(r"\b(?:" + "|".join(A.ALLERGEN_TERMS) + r")(?:\b|[_,])")
 
 
 def _dishes(spark, texts):
@@ -35,7 +35,7 @@ def test_labels_match_python_regex(spark, which):
     rows = {r.filename: r for r in dishes.collect()}
     for r in A.run_keyword_label(spark, data_dir).collect():
         text = rows[r.filename].ingredients
-        want = None if text is None else (A.CONTAINS if REFERENCE_RE.search(text) else A.NONE)
+        want = None if text is None else (A.CONTAINS if PYTHON_RE.search(text) else A.NONE)
         assert r.allergens == want
         assert r.split == rows[r.filename].benchmark_a
     bal = A.run_class_balance(spark, data_dir).agg(F.sum("dishes")).first()[0]
