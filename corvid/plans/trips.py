@@ -80,13 +80,25 @@ def run_enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_enriched(spark, data_dir)
 
 
+def read_enriched_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """Reads a snapshot written by :func:`write_enriched_snapshot`.  Its
+    ``month`` partition column lets reports that filter on one month read
+    only that month's folder."""
+    return spark.read.parquet(path)
+
+
+def _month(enriched: DataFrame):
+    """Month of year of the trip date; the stored partition column when the
+    input is a snapshot, so filters on it prune folders."""
+    return F.col("month") if "month" in enriched.columns else F.month("date")
+
+
 # --------------------------------------------------------------------------
 # Monthly totals per operator
 # --------------------------------------------------------------------------
 
 def _business_month(enriched: DataFrame) -> DataFrame:
-    month = F.month("date")
-    return (enriched.groupBy("business", month.alias("month"))
+    return (enriched.groupBy("business", _month(enriched).alias("month"))
             .agg(F.count(F.lit(1)).alias("counts"),
                  F.sum("rideshare_profit").alias("platform_profits"),
                  F.sum("driver_total_pay").alias("driver_earnings"))
@@ -148,7 +160,7 @@ def write_monthly_reports(spark: SparkSession, data_dir: str, out_root: str,
 # --------------------------------------------------------------------------
 
 def _top_boroughs(enriched: DataFrame, borough: str, k: int) -> DataFrame:
-    counts = (enriched.groupBy(F.col(borough), F.month("date").alias("month"))
+    counts = (enriched.groupBy(F.col(borough), _month(enriched).alias("month"))
               .agg(F.count(F.lit(1)).alias("trip_count")))
     kept = top_k_per_group(counts, ["month"],
                            [F.col("trip_count").desc(), F.col(borough).asc()], k)
@@ -232,7 +244,7 @@ def run_earning_per_mile(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_wait_time(enriched: DataFrame, month: int = 1) -> DataFrame:
     """Mean wait per day of month in one month of year, each wait truncated
     to whole seconds first."""
-    return (enriched.filter(F.month("date") == month)
+    return (enriched.filter(_month(enriched) == month)
             .groupBy(F.dayofmonth("date").alias("day"))
             .agg(F.avg(truncate_toward_zero("request_to_pickup"))
                  .cast("double").alias("average_waiting_time"))

@@ -116,3 +116,23 @@ def test_publish_records(spark, sf001, scratch):
     assert out["count"] == R.run_record_emission_estimates(spark, sf001).count()
     again = R.publish_records(spark, sf001, scratch)
     assert again["count"] == out["count"]
+
+
+def test_asof_with_a_hot_key_matches_brute_force(spark):
+    import random
+    from corvid.operators.asof import last_event_before
+    rnd = random.Random(5)
+    # one key holds a third of all rows; ids are shuffled arrival numbers
+    ids = rnd.sample(range(1, 100000), 3000)
+    rows = [(i, "hot" if k % 3 == 0 else f"k{k % 97}", rnd.random() < 0.6, rnd.random())
+            for k, i in enumerate(ids)]
+    events = [(i, key, v) for i, key, is_event, v in rows if is_event]
+    probes = [(i, key) for i, key, is_event, _ in rows if not is_event]
+    ev = spark.createDataFrame(events, "request_id long, customer_name string, value double")
+    pr = spark.createDataFrame(probes, "request_id long, customer_name string")
+    got = {r.request_id: (r.prior.value if r.prior else None)
+           for r in last_event_before(pr, ev, "customer_name", "request_id", ["value"],
+                                      ranges=16).collect()}
+    for i, key in probes:
+        prior = [(j, v) for j, k2, v in events if k2 == key and j < i]
+        assert got[i] == (max(prior)[1] if prior else None)

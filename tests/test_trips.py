@@ -103,3 +103,16 @@ def test_snapshot_and_reports_round_trip(spark, sf001, scratch):
     written = T.write_monthly_reports(spark, sf001, scratch)
     report = spark.read.option("header", True).csv(written["trips_by_business_month"])
     assert report.agg(F.sum(F.col("counts").cast("long"))).first()[0] == count
+
+
+def test_reports_read_the_month_partitioned_snapshot(spark, sf001, scratch):
+    path, _ = T.write_enriched_snapshot(spark, sf001, scratch)
+    snap = T.read_enriched_snapshot(spark, path)
+    from oracle import rows_of_spark
+    assert rows_of_spark(T.daily_wait_time(snap, 3), 9) == \
+        rows_of_spark(T.run_daily_wait_time(spark, sf001, 3), 9)
+    assert rows_of_spark(T.top_pickup_boroughs(snap), 9) == \
+        rows_of_spark(T.run_top_pickup_boroughs(spark, sf001), 9)
+    plan = T.daily_wait_time(snap, 3)._jdf.queryExecution().executedPlan().toString()
+    import re
+    assert re.search(r"PartitionFilters: \[[^\]]*month", plan)
