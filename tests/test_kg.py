@@ -136,3 +136,41 @@ def test_build_and_persist(spark, sf001, scratch):
     assert back.filter(F.col("p") == "rdf:type").count() > 0
     lines = spark.read.text(paths["lines"]).collect()
     assert len(lines) == back.count() and all(x.value.endswith(" .") for x in lines)
+
+
+# A made-up two-company graph in RDF/XML, written for this test.
+RDF_XML = """<?xml version="1.0"?>
+<rdf:RDF xmlns:rdf="http://www.w3.org/1999/02/22-rdf-syntax-ns#"
+         xmlns:owl="http://www.w3.org/2002/07/owl#" xmlns:di="http://example.org/di#">
+  <owl:NamedIndividual rdf:about="http://example.org/di#A">
+    <rdf:type rdf:resource="http://example.org/di#brewery"/>
+    <di:companyName xml:lang="en">Alpha Brew</di:companyName>
+    <di:companyName xml:lang="de">Alpha Brauerei</di:companyName>
+    <di:foundingYear rdf:datatype="http://www.w3.org/2001/XMLSchema#gYear">1901</di:foundingYear>
+    <di:founderName xml:lang="en"></di:founderName>
+  </owl:NamedIndividual>
+  <owl:NamedIndividual rdf:about="http://example.org/di#B">
+    <di:numberOfEmployees rdf:datatype="http://www.w3.org/2001/XMLSchema#decimal">330.0</di:numberOfEmployees>
+    <di:hasHeadquartersInCity rdf:resource="http://example.org/di#X"/>
+  </owl:NamedIndividual>
+</rdf:RDF>
+"""
+
+
+def test_read_rdf_individuals(spark, scratch):
+    from corvid.sources.rdf import read_rdf_individuals
+    path = os.path.join(scratch, "g.owl")
+    with open(path, "w") as f:
+        f.write(RDF_XML)
+    got = {(r.s, r.p, r.o.kind, r.o.lex, r.o.datatype, r.o.lang)
+           for r in read_rdf_individuals(spark, path, prefixes={"http://example.org/di#": "di:"})
+           .collect()}
+    assert got == {
+        ("di:A", "rdf:type", "iri", "di:brewery", None, None),
+        ("di:A", "di:companyName", "literal", "Alpha Brew", None, "en"),
+        ("di:A", "di:companyName", "literal", "Alpha Brauerei", None, "de"),
+        ("di:A", "di:foundingYear", "literal", "1901", "xsd:gYear", None),
+        ("di:A", "di:founderName", "literal", "", None, "en"),
+        ("di:B", "di:numberOfEmployees", "literal", "330.0", "xsd:decimal", None),
+        ("di:B", "di:hasHeadquartersInCity", "iri", "di:X", None, None),
+    }
