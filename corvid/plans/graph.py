@@ -118,6 +118,15 @@ def run_zone_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
                          read_table(spark, data_dir, "zones"))
 
 
+def run_top_ranked_zones(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` highest-ranked zones with their borough and zone name."""
+    zones = read_table(spark, data_dir, "zones")
+    top = top_ranked_zones(zone_pagerank(read_table(spark, data_dir, "trips"), zones), k)
+    return (top.join(zone_vertices(zones), "id")
+            .select("id", "Borough", "Zone", "pagerank")
+            .orderBy(F.col("pagerank").desc(), "id"))
+
+
 # SQL statements of the same results, over tables named trips and zones.
 
 BUILD_ROUTE_GRAPH_SQL = """

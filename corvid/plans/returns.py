@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from corvid.functions.columns import linspace
 from corvid.functions.special import fit_student_t_values, log_gamma, normal_ppf
 from corvid.sources.tables import read_table
 
@@ -300,6 +301,33 @@ def run_density_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return density_comparison(_returns(spark, data_dir))
 
 
+def density_curve(returns: DataFrame, points: int = 200) -> DataFrame:
+    """Normal and fitted Student-t densities on ``points`` evenly spaced
+    returns from each symbol's minimum to its maximum, both ends included:
+    the curves drawn over a return histogram."""
+    stats = (returns.filter(F.col("pct_return").isNotNull()).groupBy("symbol")
+             .agg(F.min("pct_return").alias("lo"), F.max("pct_return").alias("hi"),
+                  F.avg("pct_return").alias("mu"), F.stddev_samp("pct_return").alias("sd")))
+    fit = fit_student_t(returns).withColumn(
+        "t_const", log_gamma((F.col("df") + 1) / 2) - log_gamma(F.col("df") / 2)
+        - 0.5 * F.log(F.col("df") * F.lit(math.pi)) - F.log("scale"))
+    grid = stats.select("symbol", "mu", "sd",
+                        F.posexplode(linspace(F.col("lo"), F.col("hi"), points))
+                        .alias("point", "x"))
+    zn = (F.col("x") - F.col("mu")) / F.col("sd")
+    zt = (F.col("x") - F.col("loc")) / F.col("scale")
+    return (grid.join(fit, "symbol", "left")
+            .select("symbol", F.col("point").cast("int").alias("point"), "x",
+                    (F.exp(-0.5 * zn * zn) / (F.col("sd") * math.sqrt(2 * math.pi)))
+                    .alias("normal_density"),
+                    F.exp(F.col("t_const") - (F.col("df") + 1) / 2
+                          * F.log1p(zt * zt / F.col("df"))).alias("t_density")))
+
+
+def run_return_density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return density_curve(_returns(spark, data_dir))
+
+
 # --------------------------------------------------------------------------
 # Normal QQ points and block means
 # --------------------------------------------------------------------------

@@ -67,3 +67,10 @@ def test_connected_min_label(spark):
                                   "a string, b string")
     got = {r.node: r.label for r in connected_min_label(pairs).collect()}
     assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "x": "x", "y": "x"}
+
+
+def test_top_ranked_zones(spark, sf001):
+    top = G.run_top_ranked_zones(spark, sf001).collect()
+    ranks = sorted((r.pagerank for r in G.run_zone_pagerank(spark, sf001).collect()), reverse=True)
+    assert [r.pagerank for r in top] == pytest.approx(ranks[:5])
+    assert all(r.Borough is not None for r in top)

@@ -3,6 +3,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from corvid.functions import special
 from corvid.plans import growth as G
@@ -159,3 +160,23 @@ def test_special_functions():
     assert special.ks_p_value(1000, 1.358 / math.sqrt(1000)) == pytest.approx(0.05, abs=5e-3)
     assert special.ks_cdf_value(10, 0.05) == 0.0
     assert special.normal_ppf_value(0.975) == pytest.approx(1.959963984540054)
+
+
+def test_density_curve_grid_and_mass(spark, sf01):
+    from corvid.sources.tables import read_table
+    ret = R.pct_returns(read_table(spark, sf01, "prices"))
+    rows = R.density_curve(ret, points=400).orderBy("symbol", "point").collect()
+    by = {}
+    for r in rows:
+        by.setdefault(r.symbol, []).append(r)
+    vals = ret.filter("pct_return IS NOT NULL").groupBy("symbol").agg(
+        F.min("pct_return").alias("lo"), F.max("pct_return").alias("hi")).collect()
+    for v in vals:
+        pts = by[v.symbol]
+        assert len(pts) == 400
+        assert pts[0].x == pytest.approx(v.lo) and pts[-1].x == pytest.approx(v.hi)
+        xs = np.array([p.x for p in pts])
+        assert np.allclose(np.diff(xs), (v.hi - v.lo) / 399)
+        # the t density integrates to about 1 over the observed range
+        t = np.array([p.t_density for p in pts])
+        assert 0.9 < np.trapezoid(t, xs) <= 1.0 + 1e-6
