@@ -378,8 +378,8 @@ def _emissions_by(rows: DataFrame, key: str) -> DataFrame:
                .agg(F.sum("carbon_g").cast("bigint").alias("carbon_g"),
                     F.sum("carbon_kg").alias("carbon_kg"),
                     F.sum("carbon_mt").alias("carbon_mt")))
-    # the grand total is one row; it is joined on a constant key, which
-    # Spark plans as a broadcast hash join
+    # the grand total is a global aggregate, so exactly one row: it is
+    # broadcast and joined on a constant key
     total = rows.agg(F.sum("carbon_kg").alias("__total")).withColumn("__one", F.lit(1))
     return (grouped.withColumn("__one", F.lit(1))
             .join(F.broadcast(total), "__one")

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corvid.functions.columns import linspace
+from corvid.operators.relational import bounded_broadcast
 from corvid.functions.special import fit_student_t_values, log_gamma, normal_ppf
 from corvid.sources.tables import read_table
 
@@ -196,7 +197,9 @@ def histogram(df: DataFrame, value: str, keys: Sequence[str], bins: int = 30) ->
 
     raw = F.floor((F.col(value) - F.col("__lo")) / F.col("__w")).cast("int")
     idx = F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1))
-    stats_b = F.broadcast(stats) if keys else stats
+    # one stats row per group: broadcast after a bounded count, else a
+    # shuffle join on the group keys
+    stats_b = bounded_broadcast(stats) if keys else stats
     binned = (vals.join(stats_b, list(keys)).withColumn("__b", idx)
               .withColumn("__b", F.when(F.col(value) < edge(F.col("__b")), F.col("__b") - 1)
                           .otherwise(F.col("__b")))
