@@ -1,21 +1,24 @@
 """Streaming maintenance of the emission record table.
 
-Requests and responses land as Parquet files in two folders.  One stream
-reads both (projected to a common shape) and each micro-batch:
-
-1. appends its requests and responses to log tables, in a ``batch=<id>``
-   folder written with overwrite, so a replayed batch replaces itself;
-   responses whose body is not valid JSON go to a quarantine table instead;
-2. finds the customers the batch touches: customers of new requests, and
-   customers whose earlier requests got new responses (a response may land
-   after later requests);
-3. recomputes those customers' records from the logs with the batch job's
-   own rules (:func:`corvid.plans.records.current_records`) and merges them
-   into the record table: a new snapshot version replaces the touched keys
-   and keeps every other record.
-
-Work per batch grows with the touched customers' history, not with the whole
-table, and repeating any batch yields the same snapshot.
+Requests and responses land as Parquet files in two folders and are read as
+two streams:
+
+* successful responses (status 201 with a JSON body) are joined to their
+  estimate request by ``request_id`` with a stream-stream join, so a
+  response that lands after later requests, or before its own request, still
+  meets it: the join keeps both sides in Spark's state store, partitioned by
+  ``request_id``.  With ``max_delay`` the join is bounded by event time
+  (watermarks on both sides) and old state is dropped;
+* delete requests become tombstone events;
+* responses whose body is not valid JSON are routed to a quarantine table.
+
+Each micro-batch folds its events into a per-customer state table that
+holds the latest applied event (a record or a tombstone), ordered by
+``(request_id, attempt)``: the new version is the previous version merged
+with the batch's latest event per customer.  Applying an event twice never
+changes the result, repeated request rows included, and a batch replayed
+after a restart rewrites its own version.  Work per batch is proportional to
+the batch and the number of customers, never to the history of requests.
 """
 
 from __future__ import annotations
@@ -26,32 +29,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from corvid.plans.records import RECORD_FIELDS, current_records, distinct_requests, record_events
+from corvid.plans.records import RECORD_FIELDS, parse_responses
 from corvid.session import scratch_path
 from corvid.sources.tables import SCHEMAS
 
 RECORD_COLUMNS = ["customer_name", "request_id", *RECORD_FIELDS]
 
+_EVENT_FIELDS = ["request_id", "attempt", "is_write", *RECORD_FIELDS]
+
+STATE_SCHEMA = (
+    "customer_name string, request_id bigint, attempt int, is_write boolean, "
+    "carbon_g bigint, carbon_kg double, carbon_lb double, carbon_mt double, "
+    "distance_unit string, distance_value double, estimated_at timestamp, "
+    "vehicle_make string, vehicle_model string, vehicle_model_id string, vehicle_year int")
+
 
 def _paths(root: str) -> dict[str, str]:
-    return {k: os.path.join(root, k) for k in
-            ("requests", "responses", "quarantine", "records", "checkpoint")}
+    return {k: os.path.join(root, k) for k in ("quarantine", "state", "checkpoint")}
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+    return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _latest_version(spark: SparkSession, records_dir: str,
-                    before: int | None = None) -> str | None:
-    if not _exists(spark, records_dir):
+def _latest_version(spark: SparkSession, state_dir: str, before: int | None = None) -> str | None:
+    """The newest complete state version (older than ``before`` if given)."""
+    jvm, hpath, fs = _fs(spark, state_dir)
+    if not fs.exists(hpath):
         return None
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(records_dir)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     done = []
     for st in fs.listStatus(hpath):
         name = st.getPath().getName()
@@ -60,44 +67,93 @@ def _latest_version(spark: SparkSession, records_dir: str,
             version = int(name[2:])
             if before is None or version < before:
                 done.append(version)
-    return os.path.join(records_dir, f"v={max(done)}") if done else None
+    return os.path.join(state_dir, f"v={max(done)}") if done else None
 
 
-def read_records(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
-    """The newest complete snapshot of the record table (older than version
-    ``before`` when given); an empty table before the first increment."""
-    latest = _latest_version(spark, _paths(root)["records"], before)
+def _read_state(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
+    latest = _latest_version(spark, _paths(root)["state"], before)
     if latest is None:
-        no_requests = spark.createDataFrame([], SCHEMAS["emission_requests"])
-        no_responses = spark.createDataFrame([], SCHEMAS["estimate_responses"])
-        return current_records(record_events(no_requests, no_responses)).select(*RECORD_COLUMNS)
-    return spark.read.parquet(latest).select(*RECORD_COLUMNS)
-
-
-def _combined_stream(spark: SparkSession, requests_src: str, responses_src: str,
-                     max_files: int | None, globs: tuple[str | None, str | None]) -> DataFrame:
-    def reader(schema, glob):
-        r = spark.readStream.schema(schema)
-        r = r.option("maxFilesPerTrigger", max_files) if max_files else r
-        return r.option("pathGlobFilter", glob) if glob else r
-
-    req = reader(SCHEMAS["emission_requests"], globs[0]).parquet(requests_src)
-    resp = reader(SCHEMAS["estimate_responses"], globs[1]).parquet(responses_src)
-    req_cols = [c.name for c in SCHEMAS["emission_requests"]]
-    resp_cols = [c.name for c in SCHEMAS["estimate_responses"]]
-    return (req.select(F.lit("request").alias("kind"), F.struct(*req_cols).alias("request"),
-                       F.lit(None).cast(resp.select(F.struct(*resp_cols)).schema[0].dataType)
-                       .alias("response"))
-            .unionByName(resp.select(F.lit("response").alias("kind"),
-                                     F.lit(None).cast(req.select(F.struct(*req_cols))
-                                                      .schema[0].dataType).alias("request"),
-                                     F.struct(*resp_cols).alias("response"))))
+        return spark.createDataFrame([], STATE_SCHEMA)
+    return spark.read.schema(STATE_SCHEMA).parquet(latest)
+
+
+def read_records(spark: SparkSession, root: str) -> DataFrame:
+    """The current record table: customers whose latest event is a write."""
+    return _read_state(spark, root).filter(F.col("is_write")).select(*RECORD_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(_paths(root)["quarantine"])
+
+
+def _reader(spark: SparkSession, schema, max_files: int | None, glob: str | None):
+    r = spark.readStream.schema(schema)
+    r = r.option("maxFilesPerTrigger", max_files) if max_files else r
+    return r.option("pathGlobFilter", glob) if glob else r
+
+
+def record_event_stream(spark: SparkSession, requests_src: str, responses_src: str,
+                        max_files: int | None = None,
+                        globs: tuple[str | None, str | None] = (None, None),
+                        max_delay: str | None = None) -> DataFrame:
+    """One stream of record events (writes and deletes) and quarantined
+    responses, tagged by ``kind``."""
+    requests = _reader(spark, SCHEMAS["emission_requests"], max_files, globs[0]) \
+        .parquet(requests_src)
+    responses = parse_responses(
+        _reader(spark, SCHEMAS["estimate_responses"], max_files, globs[1]).parquet(responses_src))
+    estimates = (requests.filter(F.col("action") == "estimate")
+                 .select("request_id", "customer_name", "submitted_at"))
+    ok = (responses.filter((F.col("status") == 201) & F.col("valid"))
+          .select(F.col("request_id").alias("answered_id"), "attempt", "received_at", "attrs"))
+    cond = F.col("request_id") == F.col("answered_id")
+    if max_delay:
+        estimates = estimates.withWatermark("submitted_at", max_delay)
+        ok = ok.withWatermark("received_at", max_delay)
+        cond = cond & F.col("received_at").between(
+            F.col("submitted_at"), F.col("submitted_at") + F.expr(f"INTERVAL {max_delay}"))
+    a = F.col("attrs")
+    record = F.struct(
+        a["carbon_g"].alias("carbon_g"), a["carbon_kg"].alias("carbon_kg"),
+        a["carbon_lb"].alias("carbon_lb"), a["carbon_mt"].alias("carbon_mt"),
+        a["distance_unit"].alias("distance_unit"),
+        a["distance_value"].alias("distance_value"),
+        F.to_timestamp(a["estimated_at"]).alias("estimated_at"),
+        a["vehicle_make"].alias("vehicle_make"), a["vehicle_model"].alias("vehicle_model"),
+        a["vehicle_model_id"].alias("vehicle_model_id"),
+        a["vehicle_year"].alias("vehicle_year"))
+    writes = (estimates.join(ok, cond)
+              .select(F.lit("event").alias("kind"), "customer_name", "request_id",
+                      F.col("attempt").cast("int").alias("attempt"),
+                      F.lit(True).alias("is_write"), record.alias("record")))
+    record_type = writes.schema["record"].dataType
+    deletes = (requests.filter(F.col("action") == "delete")
+               .select(F.lit("event").alias("kind"), "customer_name", "request_id",
+                       F.lit(0).alias("attempt"), F.lit(False).alias("is_write"),
+                       F.lit(None).cast(record_type).alias("record")))
+    bad = (responses.filter(~F.col("valid"))
+           .select(F.lit("quarantine").alias("kind"),
+                   F.lit(None).cast("string").alias("customer_name"), "request_id",
+                   F.col("attempt").cast("int").alias("attempt"),
+                   F.lit(None).cast("boolean").alias("is_write"),
+                   F.lit(None).cast(record_type).alias("record"),
+                   "status", "received_at", "body"))
+    return (writes.unionByName(deletes, allowMissingColumns=True)
+            .unionByName(bad, allowMissingColumns=True))
+
+
+def _latest_per_customer(events: DataFrame) -> DataFrame:
+    order = F.struct("request_id", "attempt")
+    latest = (events.groupBy("customer_name")
+              .agg(F.max_by(F.struct(*_EVENT_FIELDS), order).alias("e")))
+    return latest.select("customer_name", *[F.col(f"e.{c}").alias(c) for c in _EVENT_FIELDS])
 
 
 def start_record_stream(spark: SparkSession, requests_src: str, responses_src: str,
                         root: str, available_now: bool = True,
                         max_files: int | None = None,
-                        globs: tuple[str | None, str | None] = (None, None)) -> StreamingQuery:
+                        globs: tuple[str | None, str | None] = (None, None),
+                        max_delay: str | None = None) -> StreamingQuery:
     """Starts the record maintenance stream; see the module notes.
     ``globs`` optionally filters the file names of the two landing folders."""
     p = _paths(root)
@@ -105,33 +161,20 @@ def start_record_stream(spark: SparkSession, requests_src: str, responses_src: s
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            reqs = batch.filter(F.col("kind") == "request").select("request.*")
-            resp = batch.filter(F.col("kind") == "response").select("response.*")
-            valid = F.get_json_object("body", "$").isNotNull()
-            reqs.write.mode("overwrite").parquet(os.path.join(p["requests"], f"batch={batch_id}"))
-            resp.filter(valid).write.mode("overwrite").parquet(
-                os.path.join(p["responses"], f"batch={batch_id}"))
-            resp.filter(~valid | F.col("body").isNull()).write.mode("overwrite").parquet(
-                os.path.join(p["quarantine"], f"batch={batch_id}"))
-
-            all_reqs = distinct_requests(spark.read.schema(SCHEMAS["emission_requests"])
-                                         .parquet(p["requests"]))
-            all_resp = spark.read.schema(SCHEMAS["estimate_responses"]).parquet(p["responses"])
-            answered = (resp.filter(valid).select("request_id").distinct()
-                        .join(all_reqs.select("request_id", "customer_name"), "request_id")
-                        .select("customer_name"))
-            touched = reqs.select("customer_name").union(answered).distinct()
-            history = all_reqs.join(touched, "customer_name", "left_semi")
-            fresh = current_records(record_events(history, all_resp)).select(*RECORD_COLUMNS)
-            previous = read_records(spark, root, before=batch_id)
-            snapshot = (previous.join(touched, "customer_name", "left_anti")
-                        .unionByName(fresh))
-            snapshot.write.mode("overwrite").parquet(os.path.join(p["records"], f"v={batch_id}"))
+            (batch.filter(F.col("kind") == "quarantine")
+             .select("request_id", "attempt", "status", "received_at", "body")
+             .write.mode("overwrite").parquet(os.path.join(p["quarantine"], f"batch={batch_id}")))
+            events = (batch.filter(F.col("kind") == "event")
+                      .select("customer_name", "request_id", "attempt", "is_write", "record.*"))
+            previous = _read_state(spark, root, before=batch_id)
+            state = _latest_per_customer(previous.unionByName(events))
+            state.write.mode("overwrite").parquet(os.path.join(p["state"], f"v={batch_id}"))
         finally:
             batch.unpersist()
 
-    writer = (_combined_stream(spark, requests_src, responses_src, max_files, globs).writeStream
-              .foreachBatch(merge).option("checkpointLocation", p["checkpoint"]))
+    stream = record_event_stream(spark, requests_src, responses_src, max_files, globs, max_delay)
+    writer = (stream.writeStream.foreachBatch(merge)
+              .option("checkpointLocation", p["checkpoint"]))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

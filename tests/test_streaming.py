@@ -86,3 +86,37 @@ def test_record_stream_matches_batch_job(spark, sf01, scratch):
     got = rows_of_spark(SR.read_records(spark, root), 9)
     want = rows_of_spark(R.run_record_emission_estimates(spark, sf01), 9)
     assert got == want
+
+
+def test_record_stream_quarantines_bad_bodies_and_replays_harmlessly(spark, scratch):
+    import datetime as dt
+    from corvid.sources.tables import SCHEMAS
+    t0 = dt.datetime(2023, 11, 1)
+    base = {c.name: None for c in SCHEMAS["emission_requests"]}
+    # made-up requests and responses for this test; one body is broken JSON
+    reqs = spark.createDataFrame([
+        {**base, "request_id": 1, "customer_name": "c", "action": "estimate", "submitted_at": t0},
+        {**base, "request_id": 2, "customer_name": "c", "action": "estimate", "submitted_at": t0},
+        {**base, "request_id": 3, "customer_name": "d", "action": "delete", "submitted_at": t0},
+    ], SCHEMAS["emission_requests"])
+    body = '{"data": {"attributes": {"carbon_kg": 1.5, "carbon_g": 1500}}}'
+    resp = spark.createDataFrame([
+        (1, 1, 201, t0, body), (2, 1, 201, t0, "{not json"),
+    ], SCHEMAS["estimate_responses"])
+    lr, ls = os.path.join(scratch, "lr"), os.path.join(scratch, "ls")
+    reqs.coalesce(1).write.parquet(lr)
+    resp.coalesce(1).write.parquet(ls)
+    root = os.path.join(scratch, "state")
+    SR.start_record_stream(spark, lr, ls, root).awaitTermination()
+    recs = SR.read_records(spark, root).collect()
+    assert [(r.customer_name, r.request_id, r.carbon_kg) for r in recs] == [("c", 1, 1.5)]
+    assert SR.read_quarantine(spark, root).count() == 1
+    # the same request file landing again under a new name changes nothing
+    import shutil
+    part = [f for f in os.listdir(lr) if f.endswith(".parquet")][0]
+    shutil.copy(os.path.join(lr, part), os.path.join(lr, "again-" + part))
+    SR.start_record_stream(spark, lr, ls, root).awaitTermination()
+    batches = os.listdir(os.path.join(root, "state"))
+    assert len([b for b in batches if b.startswith("v=")]) == 2
+    assert [(r.customer_name, r.request_id) for r in SR.read_records(spark, root).collect()] == \
+        [("c", 1)]
