@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corvid.session import cut_lineage
+from corvid.session import checkpoint_partitioned, cut_lineage
 
 
 def weighted_pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.17,
                       tol: float = 0.01, max_iter: int | None = None,
-                      rounds_per_job: int = 2) -> DataFrame:
+                      rounds_per_job: int = 1) -> DataFrame:
     """Delta PageRank stopped by tolerance, with edge weights.
 
     ``vertices`` has ``id``; ``edges`` has ``src``, ``dst`` and ``weight``
@@ -47,37 +47,21 @@ def weighted_pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.17
     # edges by source and vertex state by id share one hash partitioning, so
     # the per-round join of senders with their edges needs no shuffle; only
     # the messages move, pre-summed per destination in each task
-    links = cut_lineage(
+    links = checkpoint_partitioned(
         e.join(out_w, "src")
         .select("src", "dst", (F.col("weight") / F.col("out_w")).alias("share"))
         .repartition(parts, "src"))
-    state = cut_lineage(ids.repartition(parts, "id").select(
+    state = checkpoint_partitioned(ids.repartition(parts, "id").select(
         "id", F.lit(reset).alias("rank"), F.lit(reset).alias("delta"),
         F.lit(reset > tol).alias("sends")))
     rounds = 0
-    keep = (1.0 - reset)
-
-    def step(state: DataFrame) -> DataFrame:
-        senders = state.filter("sends").select(F.col("id").alias("src"), "delta")
-        msgs = (links.join(senders, "src")
-                .groupBy(F.col("dst").alias("id"))
-                .agg(F.sum(F.col("share") * F.col("delta")).alias("m")))
-        got = F.col("m").isNotNull()
-        new_delta = F.when(got, keep * F.col("m")).otherwise(F.col("delta"))
-        return (state.join(msgs, "id", "left")
-                .select("id",
-                        (F.col("rank") + F.when(got, keep * F.col("m")).otherwise(0.0))
-                        .alias("rank"),
-                        new_delta.alias("delta"),
-                        (got & (new_delta > tol)).alias("sends")))
-
     while max_iter is None or rounds < max_iter:
         nxt = state
         for _ in range(rounds_per_job if max_iter is None
                        else min(rounds_per_job, max_iter - rounds)):
-            nxt = step(nxt)
+            nxt = pagerank_round(links, nxt, reset, tol)
             rounds += 1
-        nxt = cut_lineage(nxt)
+        nxt = checkpoint_partitioned(nxt)
         active = nxt.agg(F.count_if("sends")).first()[0]
         state = nxt
         if active == 0:
@@ -88,6 +72,28 @@ def weighted_pagerank(vertices: DataFrame, edges: DataFrame, reset: float = 0.17
                         F.lit(rounds).alias("rounds"))
 
 
+def pagerank_round(links: DataFrame, state: DataFrame, reset: float, tol: float) -> DataFrame:
+    """One delta round: senders spread ``delta * share`` along their edges,
+    receivers add ``(1 - reset)`` times the sum to their rank.
+
+    ``links`` (``src, dst, share``) and ``state`` (``id, rank, delta,
+    sends``) are expected to share one hash partitioning on the vertex id,
+    so only the messages are shuffled.
+    """
+    keep = 1.0 - reset
+    senders = state.filter("sends").select(F.col("id").alias("src"), "delta")
+    msgs = (links.join(senders, "src")
+            .groupBy(F.col("dst").alias("id"))
+            .agg(F.sum(F.col("share") * F.col("delta")).alias("m")))
+    got = F.col("m").isNotNull()
+    new_delta = F.when(got, keep * F.col("m")).otherwise(F.col("delta"))
+    return (state.join(msgs, "id", "left")
+            .select("id",
+                    (F.col("rank") + F.when(got, keep * F.col("m")).otherwise(0.0)).alias("rank"),
+                    new_delta.alias("delta"),
+                    (got & (new_delta > tol)).alias("sends")))
+
+
 def connected_min_label(pairs: DataFrame, max_rounds: int = 100,
                         checkpoint_every: int = 3) -> DataFrame:
     """Labels every node of an undirected graph with the smallest node of its

@@ -73,3 +73,22 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path under the checkpoint folder for intermediate tables."""
     base = checkpoint_dir(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
+
+
+def checkpoint_partitioned(df: DataFrame) -> DataFrame:
+    """Like :func:`cut_lineage`, and keeps the hash partitioning of ``df`` on
+    record, so later joins and aggregations on the same key reuse it instead
+    of shuffling again.
+
+    Adaptive execution leaves a plan's final partitioning open until it has
+    run, so it is switched off for this one checkpoint and restored after.
+    """
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    key = "spark.sql.adaptive.enabled"
+    previous = spark.conf.get(key, "true")
+    spark.conf.set(key, "false")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        spark.conf.set(key, previous)
