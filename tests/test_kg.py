@@ -174,3 +174,12 @@ def test_read_rdf_individuals(spark, scratch):
         ("di:B", "di:numberOfEmployees", "literal", "330.0", "xsd:decimal", None),
         ("di:B", "di:hasHeadquartersInCity", "iri", "di:X", None, None),
     }
+
+
+def test_salted_pairs_split_hot_values_exactly(spark):
+    from corvid.plans.inference import _salted_pairs
+    rows = [(f"e{i}", "hot") for i in range(40)] + [("x", "cold"), ("y", "cold"), ("z", "lone")]
+    members = spark.createDataFrame(rows, "entity string, key string")
+    got = sorted((r.a, r.b, r.key) for r in _salted_pairs(members, salt=4, hot_rows=10).collect())
+    want = sorted((a, b, k) for a, k in rows for b, k2 in rows if k == k2 and a != b)
+    assert got == want
