@@ -93,10 +93,12 @@ def construct(bindings: DataFrame, templates: list[Column]) -> DataFrame:
 
 
 def flatten_terms(triples: DataFrame) -> DataFrame:
+    """The object term's fields as columns; other columns are kept after them."""
+    extra = [c for c in triples.columns if c not in ("s", "p", "o")]
     return triples.select("s", "p", F.col("o.kind").alias("o_kind"),
                           F.col("o.lex").alias("o_lex"),
                           F.col("o.datatype").alias("o_datatype"),
-                          F.col("o.lang").alias("o_lang"))
+                          F.col("o.lang").alias("o_lang"), *extra)
 
 
 # --------------------------------------------------------------------------

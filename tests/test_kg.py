@@ -183,3 +183,12 @@ def test_salted_pairs_split_hot_values_exactly(spark):
     got = sorted((r.a, r.b, r.key) for r in _salted_pairs(members, salt=4, hot_rows=10).collect())
     want = sorted((a, b, k) for a, k in rows for b, k2 in rows if k == k2 and a != b)
     assert got == want
+
+
+def test_semi_naive_fixpoint_equals_naive(spark, sf01):
+    g = read_table(spark, sf01, "kg_triples")
+    fast = I.materialize_inferences(g, semi_naive=True)
+    slow = I.materialize_inferences(g, semi_naive=False)
+    cols = ["s", "p", "o_kind", "o_lex", "o_datatype", "o_lang", "derived"]
+    assert sorted(map(tuple, fast.select(*cols).collect()), key=str) == \
+        sorted(map(tuple, slow.select(*cols).collect()), key=str)
