@@ -62,6 +62,7 @@ def class_balance(labelled: DataFrame) -> DataFrame:
 
 
 def run_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dishes per allergen label and split."""
     return class_balance(keyword_label(read_table(spark, data_dir, "dishes")))
 
 
@@ -163,6 +164,7 @@ def to_grayscale(dishes: DataFrame) -> DataFrame:
 
 
 def run_to_grayscale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grey levels in [0, 1] of each dish photo."""
     return to_grayscale(read_table(spark, data_dir, "dishes"))
 
 
@@ -175,6 +177,7 @@ def pad_to_square(dishes: DataFrame) -> DataFrame:
 
 
 def run_pad_to_square(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dish photos padded with zeros on the right or bottom to a square."""
     return pad_to_square(read_table(spark, data_dir, "dishes"))
 
 
@@ -187,6 +190,7 @@ def glcm_features(dishes: DataFrame, distance: int = 5) -> DataFrame:
 
 
 def run_glcm_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grey-level co-occurrence dissimilarity and correlation of each dish photo."""
     return glcm_features(read_table(spark, data_dir, "dishes"))
 
 
@@ -289,14 +293,17 @@ def _predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def run_fit_linear_svc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear support vector classifier on the dish features, predictions for both splits."""
     return _predictions(spark, data_dir, "linear_svc").drop("probability_1")
 
 
 def run_fit_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shallow random forest on the dish features, predictions for both splits."""
     return _predictions(spark, data_dir, "random_forest").drop("probability_1")
 
 
 def run_fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """L2 logistic regression on the dish features, predictions and probabilities for both splits."""
     return _predictions(spark, data_dir, "logistic")
 
 
@@ -356,5 +363,6 @@ def run_allergen_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_allergen_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion matrix of the three allergen classifiers per split, normalised by true class."""
     table = model_table(read_table(spark, data_dir, "dishes"))
     return confusion_matrix(all_predictions(table, fit_allergen_models(table)))

@@ -52,6 +52,7 @@ def write_route_graph(spark: SparkSession, data_dir: str, out_root: str,
 
 
 def run_build_route_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weighted zone-to-zone trip edges of the zone graph."""
     return trip_edges(read_table(spark, data_dir, "trips"),
                       read_table(spark, data_dir, "zones"))
 

@@ -270,6 +270,7 @@ def build_drinks_graph(sources: DataFrame, ontology: DataFrame) -> DataFrame:
 
 
 def run_build_drinks_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Maps both sources and merges them with the ontology statements as one set of triples."""
     graph = build_drinks_graph(read_table(spark, data_dir, "kg_sources"),
                                read_table(spark, data_dir, "kg_triples"))
     return flatten_terms(graph)

@@ -120,6 +120,7 @@ def vehicle_models(api: DataFrame) -> DataFrame:
 
 
 def run_flatten_vehicle_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per vehicle model of the landed catalogue responses, with its make."""
     return vehicle_models(read_table(spark, data_dir, "vehicle_api"))
 
 
@@ -291,6 +292,7 @@ def _events(spark, data_dir):
 
 
 def run_record_emission_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current emission record of every customer after all writes and deletes."""
     return current_records(_events(spark, data_dir))
 
 

@@ -137,6 +137,7 @@ def return_moments(returns: DataFrame) -> DataFrame:
 
 
 def run_return_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample moments of daily returns per index."""
     return return_moments(_returns(spark, data_dir))
 
 
@@ -154,6 +155,7 @@ def return_quantiles(returns: DataFrame, probs: Sequence[float] = (0.25, 0.75))
 
 
 def run_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact quartiles of daily returns per index."""
     return return_quantiles(_returns(spark, data_dir))
 
 
@@ -171,6 +173,7 @@ def approx_quantiles(df: DataFrame, value: str, keys: Sequence[str],
 
 
 def run_approx_return_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate percentiles of daily returns per index within a rank error of 1%."""
     return approx_quantiles(_returns(spark, data_dir), "pct_return", ["symbol"])
 
 
@@ -222,6 +225,7 @@ def return_histogram(returns: DataFrame, bins: int = 30) -> DataFrame:
 
 
 def run_return_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal-width density histogram of daily returns per index."""
     return return_histogram(_returns(spark, data_dir))
 
 
@@ -328,6 +332,7 @@ def density_curve(returns: DataFrame, points: int = 200) -> DataFrame:
 
 
 def run_return_density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normal and fitted Student-t density curves over each index's return range."""
     return density_curve(_returns(spark, data_dir))
 
 
