@@ -1,13 +1,13 @@
 """corvid: analytics jobs on Spark DataFrames.
 
-The package turns six families of data work into Spark jobs:
+The package turns seven families of data work into Spark jobs:
 
 * rideshare trip enrichment, monthly reports and zone-graph ranking
   (``corvid.plans.trips``, ``corvid.plans.graph``),
 * a drinks-industry knowledge graph: mapping two sources, querying and
   rule inference (``corvid.plans.kg``, ``corvid.plans.inference``),
-* return and growth statistics of market and country series
-  (``corvid.plans.returns``, ``corvid.plans.growth``),
+* return statistics of market indices (``corvid.plans.returns``),
+* growth regressions of country indicators (``corvid.plans.growth``),
 * allergen detection from dish text and photos, and a small image
   classifier (``corvid.plans.allergen``, ``corvid.plans.vision``),
 * keyed emission records maintained from request and response logs
