@@ -74,3 +74,29 @@ def test_top_ranked_zones(spark, sf001):
     ranks = sorted((r.pagerank for r in G.run_zone_pagerank(spark, sf001).collect()), reverse=True)
     assert [r.pagerank for r in top] == pytest.approx(ranks[:5])
     assert all(r.Borough is not None for r in top)
+
+
+def test_connected_min_label_long_chain_and_star(spark):
+    import random
+    rnd = random.Random(11)
+    names = [f"n{i:03d}" for i in range(120)]
+    order = names[:]
+    rnd.shuffle(order)
+    chain = list(zip(order[:60], order[1:60]))
+    star = [(order[60], x) for x in order[61:]]
+    pairs = spark.createDataFrame(chain + star, "a string, b string")
+    got = {r.node: r.label for r in connected_min_label(pairs).collect()}
+    assert all(got[x] == min(order[:60]) for x in order[:60])
+    assert all(got[x] == min(order[60:]) for x in order[60:])
+
+
+def test_global_positions_match_a_sort(spark):
+    import random
+    from pyspark.sql import functions as F
+    from corvid.operators.ranking import global_positions
+    rnd = random.Random(2)
+    rows = [(i, rnd.choice([1, 1, 1, 2, 3])) for i in rnd.sample(range(10000), 900)]
+    df = spark.createDataFrame(rows, "id long, g int")
+    out = global_positions(df, [F.col("g"), F.col("id")], "pos", partitions=7).collect()
+    want = {r: i for i, r in enumerate(sorted(rows, key=lambda t: (t[1], t[0])))}
+    assert {(r.id, r.g): r.pos for r in out} == want
