@@ -43,12 +43,14 @@ def _responses(spark, rows):
 
 
 def _body(kg):
+    # a made-up estimate response body for these tests
     return ('{"data": {"id": "x", "type": "estimate", "attributes": {"carbon_g": %d, '
             '"carbon_kg": %s, "vehicle_model_id": "m1", "estimated_at": "2023-11-01T03:52:29.093Z"}}}'
             % (int(kg * 1000), kg))
 
 
 def test_two_writes_then_two_deletes(spark):
+    # made-up customers, requests and responses
     req = _requests(spark, [
         dict(request_id=1, customer_name="ann", action="estimate"),
         dict(request_id=2, customer_name="ann", action="estimate"),
@@ -78,6 +80,7 @@ def test_two_writes_then_two_deletes(spark):
 
 
 def test_failures_report_last_attempt(spark):
+    # made-up requests and failure responses
     req = _requests(spark, [dict(request_id=1, customer_name="a", action="estimate"),
                             dict(request_id=2, customer_name="b", action="estimate")])
     resp = _responses(spark, [dict(request_id=1, status=429, body='{"message": "slow"}'),
