@@ -14,11 +14,14 @@ two streams:
 
 Each micro-batch folds its events into a per-customer state table that
 holds the latest applied event (a record or a tombstone), ordered by
-``(request_id, attempt)``: the new version is the previous version merged
-with the batch's latest event per customer.  Applying an event twice never
-changes the result, repeated request rows included, and a batch replayed
-after a restart rewrites its own version.  Work per batch is proportional to
-the batch and the number of customers, never to the history of requests.
+``(request_id, attempt)``.  The state is split into hash buckets of the
+customer key; a batch writes a new version of only the buckets its events
+touch (each the previous version of that bucket merged with the batch's
+latest event per customer), and readers take the newest version of every
+bucket.  Applying an event twice never changes the result, repeated request
+rows included, and a batch replayed after a restart rewrites its own
+version.  Work per batch is proportional to the batch and the customers of
+the buckets it touches, never to the history of requests.
 """
 
 from __future__ import annotations
@@ -54,11 +57,15 @@ def _fs(spark: SparkSession, path: str):
     return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def _latest_version(spark: SparkSession, state_dir: str, before: int | None = None) -> str | None:
-    """The newest complete state version (older than ``before`` if given)."""
+#: Hash buckets of the customer key in the state table.
+STATE_BUCKETS = 256
+
+
+def _versions(spark: SparkSession, state_dir: str, before: int | None = None) -> list[int]:
+    """Complete state versions, oldest first (older than ``before`` if given)."""
     jvm, hpath, fs = _fs(spark, state_dir)
     if not fs.exists(hpath):
-        return None
+        return []
     done = []
     for st in fs.listStatus(hpath):
         name = st.getPath().getName()
@@ -67,14 +74,30 @@ def _latest_version(spark: SparkSession, state_dir: str, before: int | None = No
             version = int(name[2:])
             if before is None or version < before:
                 done.append(version)
-    return os.path.join(state_dir, f"v={max(done)}") if done else None
-
-
-def _read_state(spark: SparkSession, root: str, before: int | None = None) -> DataFrame:
-    latest = _latest_version(spark, _paths(root)["state"], before)
-    if latest is None:
+    return sorted(done)
+
+
+def _bucket_paths(spark: SparkSession, state_dir: str, before: int | None = None,
+                  buckets: set[int] | None = None) -> list[str]:
+    """For every bucket (or the given ones), the folder of its newest version."""
+    newest: dict[int, str] = {}
+    for version in _versions(spark, state_dir, before):
+        _, vpath, fs = _fs(spark, os.path.join(state_dir, f"v={version}"))
+        for st in fs.listStatus(vpath):
+            name = st.getPath().getName()
+            if name.startswith("bucket="):
+                b = int(name[len("bucket="):])
+                if buckets is None or b in buckets:
+                    newest[b] = os.path.join(state_dir, f"v={version}", name)
+    return [newest[b] for b in sorted(newest)]
+
+
+def _read_state(spark: SparkSession, root: str, before: int | None = None,
+                buckets: set[int] | None = None) -> DataFrame:
+    paths = _bucket_paths(spark, _paths(root)["state"], before, buckets)
+    if not paths:
         return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.schema(STATE_SCHEMA).parquet(latest)
+    return spark.read.schema(STATE_SCHEMA).parquet(*paths)
 
 
 def read_records(spark: SparkSession, root: str) -> DataFrame:
@@ -153,9 +176,11 @@ def start_record_stream(spark: SparkSession, requests_src: str, responses_src: s
                         root: str, available_now: bool = True,
                         max_files: int | None = None,
                         globs: tuple[str | None, str | None] = (None, None),
-                        max_delay: str | None = None) -> StreamingQuery:
+                        max_delay: str | None = None,
+                        buckets: int = STATE_BUCKETS) -> StreamingQuery:
     """Starts the record maintenance stream; see the module notes.
-    ``globs`` optionally filters the file names of the two landing folders."""
+    ``globs`` optionally filters the file names of the two landing folders;
+    ``buckets`` must stay the same for one state folder."""
     p = _paths(root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -166,9 +191,17 @@ def start_record_stream(spark: SparkSession, requests_src: str, responses_src: s
              .write.mode("overwrite").parquet(os.path.join(p["quarantine"], f"batch={batch_id}")))
             events = (batch.filter(F.col("kind") == "event")
                       .select("customer_name", "request_id", "attempt", "is_write", "record.*"))
-            previous = _read_state(spark, root, before=batch_id)
-            state = _latest_per_customer(previous.unionByName(events))
-            state.write.mode("overwrite").parquet(os.path.join(p["state"], f"v={batch_id}"))
+            bucket = F.pmod(F.xxhash64("customer_name"), F.lit(buckets))
+            # at most ``buckets`` small values reach the driver
+            touched = {r[0] for r in events.select(bucket).distinct().collect()}
+            target = os.path.join(p["state"], f"v={batch_id}")
+            if touched:
+                previous = _read_state(spark, root, before=batch_id, buckets=touched)
+                state = _latest_per_customer(previous.unionByName(events))
+                (state.withColumn("bucket", bucket).repartition("bucket")
+                 .write.mode("overwrite").partitionBy("bucket").parquet(target))
+            else:
+                spark.createDataFrame([], STATE_SCHEMA).write.mode("overwrite").parquet(target)
         finally:
             batch.unpersist()
 
