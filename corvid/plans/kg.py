@@ -54,6 +54,11 @@ def is_iri(term: str = "o") -> Column:
     return F.col(f"{term}.kind") == "iri"
 
 
+def lang_is(lang: str, term: str = "o") -> Column:
+    """The term is a literal tagged with language ``lang``."""
+    return (F.col(f"{term}.kind") == "literal") & (F.col(f"{term}.lang") == lang)
+
+
 def triple(s: Column, p: str, o: Column) -> Column:
     return F.struct(s.alias("s"), F.lit(p).alias("p"), o.alias("o"))
 
@@ -189,7 +194,7 @@ def map_breweries(sources: DataFrame, industry: str = "sbe:Brewing") -> DataFram
     ``xsd:gYear``; exchanges contribute their English label as text.
     """
     src = _source(sources, "wikibase")
-    en_labels = (src.filter((F.col("p") == "rdfs:label") & (F.col("o.lang") == "en"))
+    en_labels = (src.filter((F.col("p") == "rdfs:label") & lang_is("en"))
                  .select(F.col("s").alias("node"), F.col("o").alias("label")))
     brewers = (src.filter((F.col("p") == "sbp:industry") & is_iri()
                           & (F.col("o.lex") == industry)).select("s").distinct())
