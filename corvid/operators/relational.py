@@ -103,3 +103,14 @@ def lookup_first(df: DataFrame, catalog: DataFrame, keys: Sequence[tuple[str, st
     out = df.join(bounded_broadcast(best), cond, "left")
     return out.drop(*[f"__k{i}" for i in range(len(keys))])
 
+
+
+def spread_rows(df: DataFrame, key: str) -> DataFrame:
+    """Spreads the rows of a compute-heavy step over every core when the
+    input arrives in fewer partitions than there are cores (a few large
+    files); an input already split more finely is left as it is, so large
+    tables pay no extra shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.functions.images import glcm_udf, grayscale_udf, pad_square_udf, texture_udf
+from corvid.operators.relational import spread_rows
 from corvid.sources.tables import read_table
 
 #: The twelve allergen terms matched in ingredient text.
@@ -203,11 +204,8 @@ def texture_features(dishes: DataFrame) -> DataFrame:
     padding to a square and resizing to 200 x 200."""
     ok = (F.col("photo").isNotNull() & F.col("photo.data").isNotNull()
           & (F.col("photo.width") > 0))
-    # the features cost far more than moving a photo, so the rows are
-    # spread over every core first, whatever the layout of the input files
-    spread = dishes.filter(ok).repartition(
-        dishes.sparkSession.sparkContext.defaultParallelism, "filename")
-    feats = spread.select("filename", texture_udf("photo").alias("__t"))
+    feats = spread_rows(dishes.filter(ok), "filename").select(
+        "filename", texture_udf("photo").alias("__t"))
     return feats.select("filename", *[F.col("__t")[i].alias(n)
                                       for i, n in enumerate(TEXTURE_NAMES)])
 
