@@ -56,19 +56,15 @@ def start_enrich_stream(spark: SparkSession, source: str, zones: DataFrame, out_
                         file_glob: str | None = None) -> StreamingQuery:
     """Starts the enrichment stream; see the module notes."""
     dim = bounded_broadcast(zones.select("LocationID", *ZONE_ATTRS))
-    known = dim.select("LocationID")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            enriched = enrich_trips(batch, dim).select(*STREAM_COLUMNS)
-            enriched.write.mode("overwrite").parquet(
-                os.path.join(out_dir, "enriched", f"batch={batch_id}"))
-            kept = (batch.join(known, batch["pickup_location"] == known["LocationID"],
-                               "left_semi")
-                    .join(known, batch["dropoff_location"] == known["LocationID"], "left_semi"))
-            arrived, kept_n = batch.count(), kept.count()
-            spark.createDataFrame([(arrived, arrived - kept_n)], "arrived long, dropped long") \
+            target = os.path.join(out_dir, "enriched", f"batch={batch_id}")
+            enrich_trips(batch, dim).select(*STREAM_COLUMNS).write.mode("overwrite").parquet(target)
+            # the kept count comes from the written files' footers
+            arrived, kept = batch.count(), spark.read.parquet(target).count()
+            spark.createDataFrame([(arrived, arrived - kept)], "arrived long, dropped long") \
                 .write.mode("overwrite").parquet(
                     os.path.join(out_dir, "dropped", f"batch={batch_id}"))
         finally:
