@@ -61,35 +61,51 @@ def _fs(spark: SparkSession, path: str):
 STATE_BUCKETS = 256
 
 
-def _versions(spark: SparkSession, state_dir: str, before: int | None = None) -> list[int]:
-    """Complete state versions, oldest first (older than ``before`` if given)."""
+def _versions(spark: SparkSession, state_dir: str, before: int | None = None,
+              prefix: str = "v=") -> list[int]:
+    """Complete versions named ``<prefix><id>``, oldest first (older than
+    ``before`` if given)."""
     jvm, hpath, fs = _fs(spark, state_dir)
     if not fs.exists(hpath):
         return []
     done = []
     for st in fs.listStatus(hpath):
         name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(
                 st.getPath(), "_SUCCESS")):
-            version = int(name[2:])
+            version = int(name[len(prefix):])
             if before is None or version < before:
                 done.append(version)
     return sorted(done)
 
 
+def _bucket_folders(spark: SparkSession, folder: str) -> dict[int, str]:
+    _, vpath, fs = _fs(spark, folder)
+    out = {}
+    for st in fs.listStatus(vpath):
+        name = st.getPath().getName()
+        if name.startswith("bucket="):
+            out[int(name[len("bucket="):])] = os.path.join(folder, name)
+    return out
+
+
 def _bucket_paths(spark: SparkSession, state_dir: str, before: int | None = None,
                   buckets: set[int] | None = None) -> list[str]:
-    """For every bucket (or the given ones), the folder of its newest version."""
+    """For every bucket (or the given ones), the folder of its newest version.
+
+    Reading starts from the newest compacted snapshot (``full=<id>``) that is
+    usable, so versions it covers are not listed again."""
     newest: dict[int, str] = {}
+    fulls = [f for f in _versions(spark, state_dir, prefix="full=")
+             if before is None or f < before]
+    start = -1
+    if fulls:
+        start = fulls[-1]
+        newest.update(_bucket_folders(spark, os.path.join(state_dir, f"full={start}")))
     for version in _versions(spark, state_dir, before):
-        _, vpath, fs = _fs(spark, os.path.join(state_dir, f"v={version}"))
-        for st in fs.listStatus(vpath):
-            name = st.getPath().getName()
-            if name.startswith("bucket="):
-                b = int(name[len("bucket="):])
-                if buckets is None or b in buckets:
-                    newest[b] = os.path.join(state_dir, f"v={version}", name)
-    return [newest[b] for b in sorted(newest)]
+        if version > start:
+            newest.update(_bucket_folders(spark, os.path.join(state_dir, f"v={version}")))
+    return [newest[b] for b in sorted(newest) if buckets is None or b in buckets]
 
 
 def _read_state(spark: SparkSession, root: str, before: int | None = None,
@@ -105,6 +121,24 @@ def read_records(spark: SparkSession, root: str) -> DataFrame:
     return _read_state(spark, root).filter(F.col("is_write")).select(*RECORD_COLUMNS)
 
 
+def compact_record_state(spark: SparkSession, root: str, buckets: int = STATE_BUCKETS) -> str | None:
+    """Writes every bucket's newest version as one snapshot ``full=<id>``,
+    where ``id`` is the newest batch it covers; later reads start there and
+    skip the versions it covers.  Run it between stream runs (or while the
+    stream is stopped); older version folders are left in place."""
+    state_dir = _paths(root)["state"]
+    versions = _versions(spark, state_dir)
+    if not versions:
+        return None
+    target = os.path.join(state_dir, f"full={versions[-1]}")
+    if versions[-1] in _versions(spark, state_dir, prefix="full="):
+        return target
+    state = _read_state(spark, root)
+    (state.withColumn("bucket", F.pmod(F.xxhash64("customer_name"), F.lit(buckets)))
+     .repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(target))
+    return target
+
+
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(_paths(root)["quarantine"])
 

@@ -81,6 +81,10 @@ def test_record_stream_matches_batch_job(spark, sf01, scratch):
         if i > 0:
             _move_in(resp_staged[i - 1:i], ls)
         SR.start_record_stream(spark, lr, ls, root).awaitTermination()
+    before = rows_of_spark(SR.read_records(spark, root), 9)
+    assert SR.compact_record_state(spark, root)
+    assert SR.compact_record_state(spark, root)
+    assert rows_of_spark(SR.read_records(spark, root), 9) == before
     _move_in(resp_staged[2:], ls)
     SR.start_record_stream(spark, lr, ls, root).awaitTermination()
     got = rows_of_spark(SR.read_records(spark, root), 9)
