@@ -26,3 +26,18 @@ def test_settings_helpers():
     opts = object_store_options("https://store.example:9000")
     assert opts["spark.hadoop.fs.s3a.endpoint"] == "https://store.example:9000"
     assert opts["spark.hadoop.fs.s3a.path.style.access"] == "true"
+
+
+def test_csv_round_trip_with_a_declared_schema(spark, scratch):
+    import os
+    from corvid.sources.files import read_csv, write_csv
+    from corvid.sources.tables import SCHEMAS
+    zones = spark.createDataFrame([(1, "A", "Z", None), (2, "B", "Y, with comma", "Core")],
+                                  SCHEMAS["zones"])
+    path = write_csv(zones, os.path.join(scratch, "zones"), single_file=True)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 1
+    typed = read_csv(spark, path, SCHEMAS["zones"])
+    assert dict(typed.dtypes)["LocationID"] == "int"
+    assert sorted(map(tuple, typed.collect())) == sorted(map(tuple, zones.collect()))
+    untyped = read_csv(spark, path)
+    assert set(dict(untyped.dtypes).values()) == {"string"}
