@@ -139,3 +139,16 @@ def test_asof_with_a_hot_key_matches_brute_force(spark):
     for i, key in probes:
         prior = [(j, v) for j, k2, v in events if k2 == key and j < i]
         assert got[i] == (max(prior)[1] if prior else None)
+
+
+def test_lookup_first_takes_the_earliest_exact_match(spark):
+    from corvid.operators.relational import lookup_first
+    # a made-up catalogue where one name appears twice and one key is null
+    catalog = spark.createDataFrame(
+        [("A", "id-a2", 2), ("A", "id-a1", 1), ("B", "id-b", 0), (None, "id-n", 3)],
+        "name string, id string, position int")
+    rows = spark.createDataFrame([(1, "A"), (2, "a"), (3, None), (4, "B"), (5, "A")],
+                                 "request_id long, make string")
+    got = {r.request_id: r.make_id for r in
+           lookup_first(rows, catalog, [("make", "name")], "position", {"id": "make_id"}).collect()}
+    assert got == {1: "id-a1", 2: None, 3: None, 4: "id-b", 5: "id-a1"}
