@@ -65,3 +65,12 @@ def test_pagerank_round_shuffles_only_messages(spark):
     exchanges = [line for line in plan.splitlines() if "Exchange" in line]
     assert len(exchanges) == 1 and "hashpartitioning(dst" in exchanges[0]
     assert nxt.count() == 3
+
+
+def test_bounded_broadcast_refuses_large_sides(spark):
+    from corvid.operators.relational import bounded_broadcast
+    df = spark.range(50)
+    assert "broadcast" in bounded_broadcast(df, max_rows=100)._jdf.queryExecution() \
+        .logical().toString().lower()
+    assert "broadcast" not in bounded_broadcast(df, max_rows=10)._jdf.queryExecution() \
+        .logical().toString().lower()
