@@ -94,40 +94,28 @@ def pagerank_round(links: DataFrame, state: DataFrame, reset: float, tol: float)
                     (got & (new_delta > tol)).alias("sends")))
 
 
-def connected_min_label(pairs: DataFrame, max_rounds: int = 100,
-                        checkpoint_every: int = 3) -> DataFrame:
+def connected_min_label(pairs: DataFrame) -> DataFrame:
     """Labels every node of an undirected graph with the smallest node of its
     connected component.
 
     ``pairs`` has columns ``a`` and ``b``.  Each round every node takes the
     smallest label among itself and its neighbours; labels then jump along
-    the label links (pointer jumping), so the number of rounds grows with the
-    logarithm of the component diameter rather than with the diameter.
+    the label links (pointer jumping), so long chains need few rounds.  The
+    loop ends only when no label changes.  Hubs and large components are hot
+    keys of plain joins, which adaptive execution splits.
     Returns ``node`` and ``label``.
     """
-    edges = pairs.select("a", "b").union(pairs.select("b", "a")).filter("a <> b").distinct()
-    edges = cut_lineage(edges.repartition("a"))
-    labels = cut_lineage(
-        edges.select(F.col("a").alias("node"))
-        .union(pairs.select(F.col("a").alias("node")))
-        .union(pairs.select(F.col("b").alias("node")))
-        .distinct().withColumn("label", F.col("node")))
-    for i in range(max_rounds):
-        # smallest label among the neighbours
-        neighbour = (edges.join(labels.withColumnRenamed("node", "b"), "b")
-                     .groupBy(F.col("a").alias("node"))
-                     .agg(F.min("label").alias("nl")))
-        stepped = (labels.join(neighbour, "node", "left")
-                   .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        # pointer jumping: take the label of the label
-        hop = stepped.select(F.col("node").alias("label"), F.col("label").alias("l2"))
-        jumped = (stepped.join(hop, "label", "left")
-                  .select("node", F.least("label", F.coalesce("l2", "label")).alias("label")))
-        jumped = cut_lineage(jumped) if (i + 1) % checkpoint_every == 0 else jumped.cache()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .agg(F.count_if(F.col("label") != F.col("old"))).first()[0])
-        labels.unpersist()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels
+    both = pairs.select("a", "b").union(pairs.select("b", "a")).filter("a IS NOT NULL AND b IS NOT NULL")
+    edges = cut_lineage(both.distinct())
+    labels = cut_lineage(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("near"))
+                         .select("node", F.least("node", "near").alias("label")))
+    while True:
+        near = (edges.join(labels.select(F.col("node").alias("b"), "label"), "b")
+                .groupBy(F.col("a").alias("node")).agg(F.min("label").alias("near")))
+        stepped = (labels.join(near, "node")
+                   .select("node", F.col("label").alias("old"), F.least("label", "near").alias("label")))
+        hop = stepped.select(F.col("node").alias("label"), F.col("label").alias("next"))
+        labels = cut_lineage(stepped.join(hop, "label")
+                             .select("node", "old", F.least("label", "next").alias("label")))
+        if labels.filter("label <> old").isEmpty():
+            return labels.select("node", "label")
