@@ -11,9 +11,10 @@
 
 Equal texts are set aside first, one of each standing for all.  In every
 bucket of a band all members are compared with one hub, and only members that
-are still in different groups afterwards are compared with one another.  A
-group of near copies thus costs as many comparisons as it has members, and no
-link between groups is missed.
+are still in different groups afterwards are compared with one another, in blocks
+of bounded size from which only their connections come out.  A group of near
+copies thus costs about as many comparisons as it has members, and no link
+between groups is missed.
 """
 
 from __future__ import annotations
@@ -45,6 +46,9 @@ FREQUENCY_TABLE = 1 << 18
 #: high, lest a few edits outweigh the text that a large group shares.
 SAMPLING_FLOOR, VERIFYING_FLOOR = 0.3, 0.8
 
+#: Documents on each side of a block of comparisons.
+BLOCK = 512
+
 _DRAWS = 1 << 16
 
 
@@ -186,6 +190,49 @@ def _verified(pairs: DataFrame, vectors: DataFrame, idf: np.ndarray, similarity:
     return pairs.join(one, "a").join(two, "b").filter(similar("x", "y")).select("a", "b")
 
 
+def _connected(idf: np.ndarray, similarity: float):
+    """Compares the two sides of a block and connects what is similar."""
+    weight = VERIFYING_FLOOR + (1 - VERIFYING_FLOOR) * idf
+
+    def elements(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All shingles with their document; the second of two equal shingles
+        of a document counts as an element of its own, and so on."""
+        flat = [np.frombuffer(v.as_py(), np.uint32) for v in vectors]
+        owner = np.repeat(np.arange(len(flat)), list(map(len, flat)))
+        h = np.concatenate(flat).astype(np.uint64)
+        new = np.append(True, (h[1:] != h[:-1]) | (owner[1:] != owner[:-1]))
+        first = np.maximum.accumulate(np.where(new, np.arange(len(h)), 0))
+        return h + ((np.arange(len(h)) - first).astype(np.uint64) << np.uint64(32)), owner
+
+    def connect(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        ids, group, side = (block.column(c).to_numpy() for c in ("doc_id", "group", "side"))
+        a, b = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
+        if not len(a) or not len(b):
+            return pa.table({"a": ids[:0], "b": ids[:0]})
+        vectors = block.column("shingles").combine_chunks()
+        (x, of_x), (y, of_y) = elements(vectors.take(pa.array(a))), elements(vectors.take(pa.array(b)))
+        w = lambda v: weight[v & np.uint64(FREQUENCY_TABLE - 1)].astype(np.float64)
+        shared = np.intersect1d(x, y)
+        left, right = np.zeros((len(a), len(shared))), np.zeros((len(b), len(shared)))
+        for side_, v, owner, value in ((left, x, of_x, w(x)), (right, y, of_y, np.ones(len(y)))):
+            at = np.minimum(np.searchsorted(shared, v), max(len(shared) - 1, 0))
+            hit = shared[at] == v if len(shared) else np.zeros(len(v), bool)
+            side_[owner[hit], at[hit]] = value[hit]
+        common = left @ right.T
+        total = np.bincount(of_x, w(x))[:, None] + np.bincount(of_y, w(y))[None, :]
+        i, j = np.nonzero((common >= similarity * (total - common)) & (group[a][:, None] != group[b][None, :]))
+        i, j, root = a[i], b[j], ids.copy()
+        while True:
+            before = root.copy()
+            np.minimum.at(root, j, root[i])
+            np.minimum.at(root, i, root[j])
+            if (root == before).all():
+                return pa.table({"a": ids[root != ids], "b": root[root != ids]})
+
+    return connect
+
+
 def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per ``doc_id`` with its ``group_id``, the smallest id of its
     group of near copies, and ``copy_of``, the smallest id with equal words.
@@ -200,12 +247,12 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY)
     copies = stored(signed.select("doc_id", "copy").join(first, "copy").select("doc_id", "copy_of", "copy"),
                     "copies")
     kept = first.select("copy", F.col("copy_of").alias("doc_id"))
-    vectors = (signed.filter("bands IS NOT NULL").join(kept, ["copy", "doc_id"])
-               .dropDuplicates(["copy", "doc_id"]))
-    vectors = stored(vectors.select("doc_id", "bands", "shingles"), "shingle-vectors")
-    banded = vectors.select("doc_id", F.explode("bands").alias("bucket"))
+    banded = (signed.select("copy", "doc_id", "bands").join(kept, ["copy", "doc_id"])
+              .select("doc_id", F.explode("bands").alias("bucket")))
     hubs = banded.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
     members = stored(banded.join(hubs.filter("hub <> last").select("bucket", "hub"), "bucket"), "buckets")
+    vectors = stored(signed.filter("shingles IS NOT NULL").select("doc_id", "shingles")
+                     .join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "shingle-vectors")
     spokes = members.filter("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
     same_id = copies.filter("doc_id <> copy_of").select(F.col("doc_id").alias("a"), F.col("copy_of").alias("b"))
     links = stored(_verified(spokes, vectors, idf, similarity), "hub-links")
@@ -213,18 +260,23 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY)
 
     # members of one bucket that are still apart: those outside the bucket's
     # largest group are compared with everyone of other groups
-    placed = (members.select("bucket", "hub", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .withColumn("group", F.coalesce("label", "doc_id")).drop("label"))
+    placed = (members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+              .select("bucket", "doc_id", F.coalesce("label", "doc_id").alias("group")))
     sizes = placed.groupBy("bucket", "group").count()
-    largest = (sizes.groupBy("bucket").agg(F.max_by("group", F.struct("count", "group")).alias("largest"),
-                                           F.count("*").alias("groups")).filter("groups > 1"))
-    mixed = stored(placed.join(largest.select("bucket", "largest"), "bucket"), "mixed-buckets")
-    fewer = mixed.filter("group <> largest").select("bucket", F.col("doc_id").alias("a"), F.col("group").alias("g"))
-    other = mixed.select("bucket", "hub", F.col("doc_id").alias("b"), F.col("group").alias("h"), "largest")
-    apart = (fewer.join(other, "bucket")
-             .filter("g <> h AND (h = largest OR a < b) AND a <> hub AND b <> hub").select("a", "b").distinct())
-    links = links.union(_verified(apart, vectors, idf, similarity)).union(same_id)
-    labels = connected_min_label(links)
+    mixed = (sizes.groupBy("bucket").agg(
+        F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("groups"),
+        F.sum("count").alias("all"), (F.sum("count") - F.max("count")).alias("fewer")).filter("groups > 1"))
+    apart = placed.join(mixed, "bucket")
+    blocks = lambda n: F.ceil(F.col(n) / BLOCK)
+    number = F.xxhash64("doc_id")
+    one = (apart.filter("group <> largest").withColumn("x", F.pmod(number, blocks("fewer")))
+           .withColumn("y", F.explode(F.sequence(F.lit(0).cast("long"), blocks("all") - 1))).withColumn("side", F.lit(0)))
+    two = (apart.withColumn("x", F.explode(F.sequence(F.lit(0).cast("long"), blocks("fewer") - 1)))
+           .withColumn("y", F.pmod(number, blocks("all"))).withColumn("side", F.lit(1)))
+    columns = ["bucket", "x", "y", "side", "doc_id", "group"]
+    rest = (one.select(columns).union(two.select(columns)).join(vectors, "doc_id")
+            .groupBy("bucket", "x", "y").applyInArrow(_connected(idf, similarity), "a long, b long"))
+    labels = connected_min_label(links.union(rest).union(same_id))
     return (copies.groupBy("doc_id").agg(F.min("copy_of").alias("copy_of"))
             .join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", F.coalesce("label", "doc_id").alias("group_id"), "copy_of"))
