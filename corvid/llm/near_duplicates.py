@@ -252,7 +252,7 @@ def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY)
     hubs = banded.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
     members = stored(banded.join(hubs.filter("hub <> last").select("bucket", "hub"), "bucket"), "buckets")
     vectors = stored(signed.filter("shingles IS NOT NULL").select("doc_id", "shingles")
-                     .join(members.select("doc_id").distinct(), "doc_id", "left_semi"), "shingle-vectors")
+                     .join(members.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi"), "shingle-vectors")
     spokes = members.filter("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
     same_id = copies.filter("doc_id <> copy_of").select(F.col("doc_id").alias("a"), F.col("copy_of").alias("b"))
     links = stored(_verified(spokes, vectors, idf, similarity), "hub-links")
