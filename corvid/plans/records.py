@@ -207,7 +207,7 @@ def _record_columns(attrs: str = "attrs") -> list[Column]:
             a["carbon_lb"].alias("carbon_lb"), a["carbon_mt"].alias("carbon_mt"),
             a["distance_unit"].alias("distance_unit"),
             a["distance_value"].alias("distance_value"),
-            F.to_timestamp(a["estimated_at"]).alias("estimated_at"),
+            F.try_to_timestamp(a["estimated_at"]).alias("estimated_at"),
             a["vehicle_make"].alias("vehicle_make"),
             a["vehicle_model"].alias("vehicle_model"),
             a["vehicle_model_id"].alias("vehicle_model_id"),

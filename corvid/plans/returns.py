@@ -293,12 +293,12 @@ def density_comparison(returns: DataFrame, bins: int = 50) -> DataFrame:
         "t_const", log_gamma((F.col("df") + 1) / 2) - log_gamma(F.col("df") / 2)
         - 0.5 * F.log(F.col("df") * F.lit(math.pi)) - F.log("scale"))
     mid = (F.col("lo") + F.col("hi")) / 2
-    zn = (mid - F.col("mu")) / F.col("sd")
+    zn = F.try_divide(mid - F.col("mu"), F.col("sd"))
     zt = (mid - F.col("loc")) / F.col("scale")
     return (hist.join(normal, "symbol").join(fit, "symbol", "left")
             .select("symbol", "bin", mid.alias("mid"),
                     F.col("density").alias("observed_density"),
-                    (F.exp(-0.5 * zn * zn) / (F.col("sd") * math.sqrt(2 * math.pi)))
+                    F.try_divide(F.exp(-0.5 * zn * zn), F.col("sd") * math.sqrt(2 * math.pi))
                     .alias("normal_density"),
                     F.exp(F.col("t_const") - (F.col("df") + 1) / 2
                           * F.log1p(zt * zt / F.col("df"))).alias("t_density")))
@@ -321,11 +321,11 @@ def density_curve(returns: DataFrame, points: int = 200) -> DataFrame:
     grid = stats.select("symbol", "mu", "sd",
                         F.posexplode(linspace(F.col("lo"), F.col("hi"), points))
                         .alias("point", "x"))
-    zn = (F.col("x") - F.col("mu")) / F.col("sd")
+    zn = F.try_divide(F.col("x") - F.col("mu"), F.col("sd"))
     zt = (F.col("x") - F.col("loc")) / F.col("scale")
     return (grid.join(fit, "symbol", "left")
             .select("symbol", F.col("point").cast("int").alias("point"), "x",
-                    (F.exp(-0.5 * zn * zn) / (F.col("sd") * math.sqrt(2 * math.pi)))
+                    F.try_divide(F.exp(-0.5 * zn * zn), F.col("sd") * math.sqrt(2 * math.pi))
                     .alias("normal_density"),
                     F.exp(F.col("t_const") - (F.col("df") + 1) / 2
                           * F.log1p(zt * zt / F.col("df"))).alias("t_density")))
