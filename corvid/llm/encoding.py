@@ -9,8 +9,8 @@ text.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
+from functools import lru_cache
 from unicodedata import normalize
 
 import numpy as np
@@ -62,7 +62,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.folds = json.loads(self.tokenizer.to_str())["normalizer"] is not None
+        self.folds = self.tokenizer.normalizer is not None
         self._forget()
 
     def _forget(self) -> None:
@@ -129,3 +129,10 @@ class WordEncoder:
             total = np.concatenate([[0], np.cumsum(n)])
             yield (row, self.ids[spans(self.first[word], n)],
                    np.diff(total[np.searchsorted(start, bounds)]))
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a Python worker, kept from task to task: the vocabulary
+    is loaded once and words stay known."""
+    return WordEncoder(path)

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corvid.llm.encoding import WordEncoder
+from corvid.llm.encoding import word_encoder
 from corvid.llm.tables import read, stored
 
 #: Tokens of a sequence.
@@ -176,7 +176,7 @@ def token_pieces(documents: DataFrame, tokenizer: str, end_id: int, capacity: in
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = WordEncoder(tokenizer), TaskContext.get().partitionId()
+        encoder, part = word_encoder(tokenizer), TaskContext.get().partitionId()
         seen: Counter[int] = Counter()
         for batch in batches:
             names = batch.column(0).to_pylist()

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corvid.llm.encoding import WordEncoder
+from corvid.llm.encoding import word_encoder
 from corvid.llm.tables import read, stored
 from corvid.operators.relational import bounded_broadcast
 from corvid.session import scratch_path
@@ -77,7 +77,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     hash of their texts).  A null text is an empty one."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = word_encoder(tokenizer)
         for batch in batches:
             names = batch.column(0).to_pylist()
             for row, ids, counts in encoder.blocks(batch.column(1)):
