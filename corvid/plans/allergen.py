@@ -12,10 +12,12 @@ detection.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import (CountVectorizer, ElementwiseProduct, PCA, StandardScaler,
+from pyspark.ml.classification import (LinearSVC, LogisticRegression, RandomForestClassificationModel,
+                                       RandomForestClassifier)
+from pyspark.ml.feature import (CountVectorizer, ElementwiseProduct, PCA, SQLTransformer, StandardScaler,
                                 StringIndexer, VectorAssembler)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
@@ -34,10 +36,11 @@ CONTAINS = "contains_allergen"
 NONE = "doesnot_contains_allergen"
 SPLITS = ["train", "test"]
 
-#: A term starting at a word boundary and followed by a word boundary, '_' or
-#: ','; (?U) makes word characters Unicode-aware.
-ALLERGEN_PATTERN = "(?U)\\b(?:" + "|".join(ALLERGEN_TERMS) + ")(?:\\b|[_,])"
-TOKEN_PATTERN = "(?U)\\w{2,}"
+#: A term with no letter, digit or '_' before it and no letter or digit after
+#: it.  Combining marks are not part of words.
+ALLERGEN_PATTERN = ("(?<![\\p{L}\\p{Nd}_])(?:" + "|".join(ALLERGEN_TERMS)
+                    + ")(?![\\p{L}\\p{Nd}])")
+TOKEN_PATTERN = "[\\p{L}\\p{Nd}_]{2,}"
 
 
 # --------------------------------------------------------------------------
@@ -107,10 +110,11 @@ def _text_rows(dishes: DataFrame) -> DataFrame:
 def token_counts(dishes: DataFrame) -> DataFrame:
     """Per dish and training-vocabulary token, its number of occurrences."""
     rows = _text_rows(dishes)
-    exploded = rows.select("filename", "split", F.explode("tokens").alias("token"))
-    vocab = exploded.filter(F.col("split") == "train").select("token").distinct()
-    return (exploded.join(vocab, "token", "left_semi")
-            .groupBy("filename", "split", "token").agg(F.count(F.lit(1)).alias("count")))
+    counts = (rows.select("filename", "split", F.explode("tokens").alias("token"))
+              .groupBy("filename", "split", "token").agg(F.count(F.lit(1)).alias("count")))
+    vocab = counts.filter(F.col("split") == "train").select("token").distinct()
+    return (counts.join(vocab, "token", "left_semi")
+            .select("filename", "split", "token", "count"))
 
 
 def run_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,11 +142,17 @@ def fit_text_features(train: DataFrame, k: int = 15) -> PipelineModel:
     return PipelineModel(stages=[cv, pca, flip, centre])
 
 
+def fit_dish_text(dishes: DataFrame, k: int = 15) -> PipelineModel:
+    """Text features fitted on all training dishes with ingredients, whether
+    they have a photo or not."""
+    return fit_text_features(_text_rows(dishes).filter(F.col("split") == "train"), k)
+
+
 def pca_project(dishes: DataFrame, k: int = 15) -> DataFrame:
     """Each dish's token counts projected on the k leading principal
     components fitted on the training split."""
     rows = _text_rows(dishes)
-    model = fit_text_features(rows.filter(F.col("split") == "train"), k)
+    model = fit_dish_text(dishes, k)
     out = model.transform(rows)
     return (out.select("filename", "split",
                        F.posexplode(vector_to_array("pca")).alias("__i", "value"))
@@ -220,6 +230,9 @@ def run_texture_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MODELS = ["linear_svc", "random_forest", "logistic"]
 
+#: Training rows in a partition.
+ROWS_PER_PARTITION = 10_000
+
 
 def model_table(dishes: DataFrame) -> DataFrame:
     """Dishes with a label, a photo and a train or test split, with label
@@ -233,10 +246,9 @@ def model_table(dishes: DataFrame) -> DataFrame:
     return tokenize(coded.join(tex, "filename")).drop("photo").cache()
 
 
-def fit_feature_model(train: DataFrame, k: int = 15) -> PipelineModel:
-    """Text features, the 21-feature vector and its standardisation with
-    the training mean and population deviation, all fitted on ``train``."""
-    text = fit_text_features(train, k)
+def fit_feature_model(train: DataFrame, text: PipelineModel) -> PipelineModel:
+    """The fitted ``text`` features, the 21-feature vector and its
+    standardisation with the mean and population deviation of ``train``."""
     assemble = VectorAssembler(inputCols=["__tex", "pca"], outputCol="__raw")
     staged = assemble.transform(text.transform(_texture_vector(train)))
     scaler = StandardScaler(withMean=True, withStd=True, inputCol="__raw",
@@ -253,15 +265,32 @@ def _texture_vector(df: DataFrame) -> DataFrame:
     return df.withColumn("__tex", array_to_vector(F.array(*TEXTURE_NAMES)))
 
 
-def fit_allergen_models(table: DataFrame, c: float = 0.1, trees: int = 25, depth: int = 3,
+def majority_vote(forest: RandomForestClassificationModel) -> PipelineModel:
+    """Predicts the class that most trees of a two-class forest predict."""
+    trees = [tree.setPredictionCol(f"__tree{i}").setRawPredictionCol("").setProbabilityCol("")
+             for i, tree in enumerate(forest.trees)]
+    votes = " + ".join(f"__tree{i}" for i in range(len(trees)))
+    return PipelineModel(stages=trees + [SQLTransformer(
+        statement=f"SELECT *, CAST({votes} > {len(trees) / 2} AS DOUBLE) AS prediction FROM __THIS__")])
+
+
+def fit_allergen_models(table: DataFrame, text: PipelineModel, names: Sequence[str] = MODELS,
+                        c: float = 0.1, trees: int = 25, depth: int = 3,
                         seed: int = 42) -> dict[str, PipelineModel]:
-    """Fits the feature pipeline and the three classifiers on the training
-    rows and returns one complete scoring pipeline per model."""
+    """Fits the feature pipeline and the classifiers in ``names`` on the
+    training rows and returns one complete scoring pipeline per model.
+
+    ``text`` holds the text features of ``fit_dish_text``.  Rows are laid out
+    by file name and number alone, so that the forest's samples do not depend
+    on how the table was partitioned.
+    """
     train = table.filter(F.col("split") == "train").withColumn(
         "label", F.col("label_code").cast("double"))
-    features = fit_feature_model(train)
-    prepared = features.transform(_texture_vector(train)).cache()
-    n = prepared.count()
+    n = train.count()
+    features = fit_feature_model(train, text)
+    prepared = (features.transform(_texture_vector(train))
+                .repartition(1 + n // ROWS_PER_PARTITION, "filename")
+                .sortWithinPartitions("filename").cache())
     reg = 1.0 / (c * n)
     learners = {
         "linear_svc": LinearSVC(regParam=reg, standardization=False, maxIter=50, tol=1e-6),
@@ -270,10 +299,11 @@ def fit_allergen_models(table: DataFrame, c: float = 0.1, trees: int = 25, depth
         "logistic": LogisticRegression(regParam=reg, elasticNetParam=0.0, standardization=False,
                                        maxIter=200, tol=1e-8, family="binomial"),
     }
-    models = {name: PipelineModel(stages=[features, learner.fit(prepared)])
-              for name, learner in learners.items()}
+    fitted = {name: learners[name].fit(prepared) for name in names}
+    if "random_forest" in fitted:
+        fitted["random_forest"] = majority_vote(fitted["random_forest"])
     prepared.unpersist()
-    return models
+    return {name: PipelineModel(stages=[features, model]) for name, model in fitted.items()}
 
 
 def predict(model: PipelineModel, table: DataFrame) -> DataFrame:
@@ -286,8 +316,9 @@ def predict(model: PipelineModel, table: DataFrame) -> DataFrame:
 
 
 def _predictions(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    table = model_table(read_table(spark, data_dir, "dishes"))
-    return predict(fit_allergen_models(table)[name], table)
+    dishes = read_table(spark, data_dir, "dishes")
+    table = model_table(dishes)
+    return predict(fit_allergen_models(table, fit_dish_text(dishes), [name])[name], table)
 
 
 def run_fit_linear_svc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,7 +380,7 @@ def allergen_classifier(dishes: DataFrame, model_dir: str | None = None) -> Data
     and their accuracy and recalls per split.  With ``model_dir`` the fitted
     pipelines are saved there for scoring new dishes."""
     table = model_table(dishes)
-    models = fit_allergen_models(table)
+    models = fit_allergen_models(table, fit_dish_text(dishes))
     if model_dir:
         for name, model in models.items():
             model.write().overwrite().save(f"{model_dir.rstrip('/')}/{name}")
@@ -362,5 +393,6 @@ def run_allergen_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_allergen_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion matrix of the three allergen classifiers per split, normalised by true class."""
-    table = model_table(read_table(spark, data_dir, "dishes"))
-    return confusion_matrix(all_predictions(table, fit_allergen_models(table)))
+    dishes = read_table(spark, data_dir, "dishes")
+    table = model_table(dishes)
+    return confusion_matrix(all_predictions(table, fit_allergen_models(table, fit_dish_text(dishes))))

@@ -367,16 +367,18 @@ def run_qq_normal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def block_means(returns: DataFrame, sizes: Sequence[int] = (5, 10, 30)) -> DataFrame:
     """Means of consecutive full blocks of n returns, their mean and sample
-    deviation, and the deviation expected from sigma / sqrt(n)."""
+    deviation, and the deviation expected from sigma / sqrt(n).  A series
+    shorter than a block keeps its row, with ``n_blocks`` 0."""
     numbered = _numbered(returns)
     sized = numbered.select("symbol", "row", "pct_return",
                             F.explode(F.array(*[F.lit(s) for s in sizes])).alias("block_size"))
     blocks = (sized.groupBy("symbol", "block_size",
                             F.floor((F.col("row") - 1) / F.col("block_size")).alias("block"))
-              .agg(F.count(F.lit(1)).alias("k"), F.avg("pct_return").alias("m"))
-              .filter(F.col("k") == F.col("block_size")))
+              .agg((F.count(F.lit(1)) == F.col("block_size")).alias("full"),
+                   F.avg("pct_return").alias("m"))
+              .withColumn("m", F.when(F.col("full"), F.col("m"))))
     spread = (blocks.groupBy("symbol", "block_size")
-              .agg(F.count(F.lit(1)).alias("n_blocks"), F.avg("m").alias("mean_of_means"),
+              .agg(F.count_if("full").alias("n_blocks"), F.avg("m").alias("mean_of_means"),
                    F.stddev_samp("m").alias("sd_of_means")))
     sigma = returns.groupBy("symbol").agg(F.stddev_samp("pct_return").alias("sigma"))
     return (spread.join(sigma, "symbol")
@@ -495,12 +497,13 @@ BLOCK_MEANS_SQL = _with_returns("""
 , num AS (SELECT symbol, pct_return,
                  row_number() OVER (PARTITION BY symbol ORDER BY trade_date) AS rn FROM r),
 sizes AS (SELECT unnest([5, 10, 30]) AS block_size),
-blk AS (SELECT symbol, block_size, (rn - 1) // block_size AS blk, count(*) AS k,
-               avg(pct_return) AS m
+blk AS (SELECT symbol, block_size, (rn - 1) // block_size AS blk,
+               CAST(count(*) = block_size AS INTEGER) AS whole,
+               CASE WHEN count(*) = block_size THEN avg(pct_return) END AS m
         FROM num, sizes GROUP BY symbol, block_size, (rn - 1) // block_size),
-sp AS (SELECT symbol, block_size, count(*) AS n_blocks, avg(m) AS mean_of_means,
-              CASE WHEN count(*) >= 2 THEN stddev_samp(m) END AS sd_of_means
-       FROM blk WHERE k = block_size GROUP BY symbol, block_size),
+sp AS (SELECT symbol, block_size, CAST(sum(whole) AS BIGINT) AS n_blocks, avg(m) AS mean_of_means,
+              CASE WHEN sum(whole) >= 2 THEN stddev_samp(m) END AS sd_of_means
+       FROM blk GROUP BY symbol, block_size),
 sg AS (SELECT symbol, stddev_samp(pct_return) AS sigma FROM r GROUP BY symbol)
 SELECT sp.symbol, CAST(sp.block_size AS INTEGER) AS block_size, sp.n_blocks, sp.mean_of_means,
        sp.sd_of_means, sg.sigma / sqrt(sp.block_size) AS expected_sd

@@ -201,3 +201,22 @@ def test_texture_kernels_against_direct_formulas():
     # on a constant image every pixel of the response is the kernel sum
     flat = np.full((30, 30), 0.5)
     assert np.allclose(IM.convolve_reflect(flat, kern), 0.5 * kern.sum())
+
+
+def test_combining_marks_end_words(spark):
+    dishes = _dishes(spark, ["egg\u0301 rice"])
+    assert A.keyword_label(dishes).first().allergens == A.CONTAINS
+    assert {r.token for r in A.token_counts(dishes).collect()} == {"egg", "rice"}
+
+
+def test_forest_votes_and_ignores_partitioning(spark, sf01):
+    dishes = read_table(spark, sf01, "dishes")
+    text, table = A.fit_dish_text(dishes), A.model_table(dishes)
+    scored = []
+    for rows in (table, table.repartition(5, "dish_name")):
+        out = A.fit_allergen_models(rows, text, ["random_forest"])["random_forest"].transform(A._texture_vector(rows))
+        scored.append({r.filename: r for r in out.collect()})
+    for r in scored[0].values():
+        votes = sum(r[f"__tree{i}"] for i in range(25))
+        assert r.prediction == float(votes > 12.5)
+    assert {k: r.prediction for k, r in scored[0].items()} == {k: r.prediction for k, r in scored[1].items()}

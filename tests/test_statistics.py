@@ -180,3 +180,22 @@ def test_density_curve_grid_and_mass(spark, sf01):
         # the t density integrates to about 1 over the observed range
         t = np.array([p.t_density for p in pts])
         assert 0.9 < np.trapezoid(t, xs) <= 1.0 + 1e-6
+
+
+def test_short_and_empty_series_keep_their_rows(spark):
+    rows = [("ONE", "c", G.GDP, 2000, 5.0), ("NIL", "c", G.GDP, 2000, None), ("NIL", "c", G.GDP, 2001, None)]
+    ind = spark.createDataFrame(rows, "country_code string, country string, indicator string, year int, value double")
+    fit = {r.country_code: r for r in G.linear_fit(ind, "year", "value", ["country_code", "indicator"]).collect()}
+    assert {k: (r.n, r.slope, r.intercept, r.r_squared) for k, r in fit.items()} == {
+        "ONE": (1, None, None, None), "NIL": (0, None, None, None)}
+    trend = G.growth_trend(ind)
+    errors = G.coefficient_errors(trend)
+    assert [tuple(r) for r in errors.collect()] == [("ONE", 1, None, None, None, None, None)]
+    assert [tuple(r) for r in G.coefficient_t_test(errors).collect()] == [("ONE", 1) + (None,) * 6]
+    assert [tuple(r) for r in G.ks_normality(trend).collect()] == [("ONE", 0, None, None, None)]
+
+
+def test_blocks_longer_than_the_series(spark):
+    returns = _series(spark, [0, 1, 3, -2, 5, 4, -1])
+    got = {r.block_size: (r.n_blocks, r.mean_of_means is None, r.sd_of_means) for r in R.block_means(returns).collect()}
+    assert got == {5: (1, False, None), 10: (0, True, None), 30: (0, True, None)}
