@@ -9,6 +9,7 @@ task and no pixel becomes a row of its own.
 from __future__ import annotations
 
 import math
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -85,28 +86,32 @@ def glcm_stats(levels: np.ndarray, distance: int = 5) -> tuple[float, float] | N
     return dissimilarity, float(np.mean((x - mu) * (y - mu)) / var)
 
 
-def gabor_real_kernel(frequency: float, theta: float, sigma: float,
-                      n_stds: float = 3.0) -> np.ndarray:
-    """Real part of a Gabor kernel with a circular Gaussian envelope."""
-    ct, st = math.cos(theta), math.sin(theta)
-    x0 = math.ceil(max(abs(n_stds * sigma * ct), abs(n_stds * sigma * st), 1))
-    y0 = math.ceil(max(abs(n_stds * sigma * ct), abs(n_stds * sigma * st), 1))
-    y, x = np.meshgrid(np.arange(-y0, y0 + 1), np.arange(-x0, x0 + 1), indexing="ij")
-    rotx = x * ct + y * st
-    roty = -x * st + y * ct
-    env = np.exp(-0.5 * (rotx ** 2 + roty ** 2) / sigma ** 2) / (2 * math.pi * sigma * sigma)
-    return env * np.cos(2 * math.pi * frequency * rotx)
+def gabor_filter(frequency: float, angle: float, sigma: float) -> np.ndarray:
+    """A cosine wave running in direction ``angle`` under a round Gaussian of
+    width ``sigma``, cut off three widths out along the nearer axis."""
+    reach = math.ceil(3 * sigma * max(abs(math.cos(angle)), abs(math.sin(angle))))
+    down, right = np.mgrid[-reach:reach + 1, -reach:reach + 1]
+    wave = np.cos(2 * np.pi * frequency * (right * math.cos(angle) + down * math.sin(angle)))
+    return wave * np.exp(-(down ** 2 + right ** 2) / (2 * sigma ** 2)) / (2 * np.pi * sigma ** 2)
 
 
-def convolve_reflect(img: np.ndarray, kernel: np.ndarray) -> np.ndarray:
-    """2-D convolution with mirrored borders, by FFT."""
-    kh, kw = kernel.shape
-    ph, pw = kh // 2, kw // 2
-    padded = np.pad(img, ((ph, ph), (pw, pw)), mode="symmetric")
-    shape = (padded.shape[0] + kh - 1, padded.shape[1] + kw - 1)
-    spec = np.fft.rfft2(padded, shape) * np.fft.rfft2(kernel, shape)
-    full = np.fft.irfft2(spec, shape)
-    return full[2 * ph:2 * ph + img.shape[0], 2 * pw:2 * pw + img.shape[1]]
+def mean_response_weights(kernel: np.ndarray, size: int) -> np.ndarray:
+    """Weight of each pixel of a ``size`` x ``size`` image in the mean of its
+    convolution with a square ``kernel``, with mirrored borders.
+
+    The mean is linear in the image, so a dot product with these weights
+    replaces the convolution.
+    """
+    taps = len(kernel)
+    source = np.pad(np.arange(size), taps // 2, mode="symmetric")
+    # how often a tap of the kernel meets a pixel row (or column)
+    meets = np.stack([np.bincount(source[t:t + size], minlength=size) for t in range(taps)], axis=1)
+    return meets @ kernel[::-1, ::-1] @ meets.T / size ** 2
+
+
+@lru_cache(maxsize=16)
+def _gabor_weights(frequency: float, angle: float, sigma: float, size: int) -> np.ndarray:
+    return mean_response_weights(gabor_filter(frequency, angle, sigma), size)
 
 
 GABOR_THETAS = (0.0, math.pi * 0.25, math.pi * 0.5, math.pi)
@@ -119,8 +124,7 @@ def texture_vector(img: np.ndarray, size: int = 200, frequency: float = 1.0,
     and resizing to ``size`` x ``size``."""
     rgb = resize_bilinear(pad_square(to_rgb(img)), (size, size))
     g = np.clip(gray(rgb), 0.0, 1.0)
-    feats = [float(np.mean(convolve_reflect(g, gabor_real_kernel(frequency, t, sigma))))
-             for t in thetas]
+    feats = [float(np.vdot(_gabor_weights(frequency, t, sigma, size), g)) for t in thetas]
     stats = glcm_stats((g * 255).astype(np.uint8))
     return feats + list(stats)
 

@@ -33,54 +33,38 @@ def normal_ppf_value(p: float) -> float:
     return _STD_NORMAL.inv_cdf(p)
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = 1.0
-    d = 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 1000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-16:
-            break
-    return h
-
-
-def betainc_value(a: float, b: float, x: float) -> float:
-    """Regularised incomplete beta function I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (a * math.log(x) + b * math.log1p(-x)
-                 + math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b))
-    front = math.exp(log_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(a, b, x) / a
-    return 1.0 - front * _betacf(b, a, 1.0 - x) / b
+def incomplete_beta(a: np.ndarray, b: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Regularised incomplete beta function I_x(a, b) of whole arrays.
 
-
-def t_two_sided_p_value(t: float, df: float) -> float:
-    """2 P(T > |t|) for a Student t with ``df`` degrees of freedom."""
-    if t is None or df is None or math.isnan(t) or df <= 0:
-        return float("nan")
-    if math.isinf(t):
-        return 0.0
-    return betainc_value(df / 2.0, 0.5, df / (df + t * t))
+    Evaluates the continued fraction 1/(1 + d1/(1 + d2/(1 + ...))) of
+    DLMF 8.17.22 from the inside out, on the side of the distribution where it
+    converges fast: the terms needed grow with the root of the parameters.
+    """
+    a, b, x = np.broadcast_arrays(*(np.asarray(v, np.float64) for v in (a, b, x)))
+    upper = x > (a + 1) / (a + b + 2)
+    p, q, y = np.where(upper, b, a), np.where(upper, a, b), np.clip(np.where(upper, 1 - x, x), 0, 1)
+    fraction = np.ones_like(y)
+    for m in range(60 + 5 * int(np.sqrt(np.max(a + b, initial=1.0))), -1, -1):
+        if m:
+            even = m * (q - m) * y / ((p + 2 * m - 1) * (p + 2 * m))
+        odd = -(p + m) * (p + q + m) * y / ((p + 2 * m) * (p + 2 * m + 1))
+        fraction = 1 + odd / fraction
+        if m:
+            fraction = 1 + even / fraction
+    log_beta = np.reshape([math.lgamma(u) + math.lgamma(v) - math.lgamma(u + v)
+                           for u, v in zip(p.ravel(), q.ravel())], p.shape)
+    with np.errstate(divide="ignore"):
+        tail = np.exp(p * np.log(y) + q * np.log1p(-y) - log_beta) / (p * fraction)
+    return np.where(upper, 1 - tail, tail)
+
+
+def t_two_sided_p_value(t: np.ndarray, df: np.ndarray) -> np.ndarray:
+    """2 P(T > |t|) for a Student t with ``df`` degrees of freedom; NaN where
+    either is missing or ``df`` is not positive."""
+    t, df = np.broadcast_arrays(np.asarray(t, np.float64), np.asarray(df, np.float64))
+    known = ~np.isnan(t) & (df > 0)
+    df = np.where(known, df, 1.0)
+    return np.where(known, incomplete_beta(df / 2, 0.5, df / (df + np.where(known, t, 0.0) ** 2)), np.nan)
 
 
 def _ks_matrix_power(a: np.ndarray, n: int) -> tuple[np.ndarray, int]:
@@ -242,9 +226,8 @@ def log_gamma(x: pd.Series) -> pd.Series:
 @pandas_udf(DoubleType())
 def t_two_sided_p(t: pd.Series, df: pd.Series) -> pd.Series:
     """Two-sided Student-t tail probability 2 P(T > |t|)."""
-    out = [t_two_sided_p_value(a, b) if pd.notna(a) and pd.notna(b) else None
-           for a, b in zip(t, df)]
-    return pd.Series(out, dtype="float64")
+    return pd.Series(t_two_sided_p_value(t.to_numpy(np.float64, na_value=np.nan),
+                                         df.to_numpy(np.float64, na_value=np.nan)))
 
 
 @pandas_udf(DoubleType())

@@ -183,15 +183,16 @@ def test_image_scan_and_stages(spark, scratch):
 
 def test_texture_kernels_against_direct_formulas():
     rng = np.random.default_rng(4)
-    img = rng.random((9, 11))
-    k = rng.random((5, 3))
-    got = IM.convolve_reflect(img, k)
-    padded = np.pad(img, ((2, 2), (1, 1)), mode="symmetric")
-    want = np.array([[(padded[i:i + 5, j:j + 3] * k[::-1, ::-1]).sum() for j in range(11)]
-                     for i in range(9)])
-    assert np.allclose(got, want)
-    kern = IM.gabor_real_kernel(1.0, 0.0, 10.0)
+    img = rng.random((9, 9))
+    k = rng.random((5, 5))
+    padded = np.pad(img, 2, mode="symmetric")
+    response = np.array([[(padded[i:i + 5, j:j + 5] * k[::-1, ::-1]).sum() for j in range(9)]
+                         for i in range(9)])
+    assert (IM.mean_response_weights(k, 9) * img).sum() == pytest.approx(response.mean())
+    kern = IM.gabor_filter(1.0, 0.0, 10.0)
     assert kern.shape == (61, 61) and np.allclose(kern, kern[::-1, ::-1])
+    # a quarter turn of the wave turns the filter
+    assert np.allclose(IM.gabor_filter(0.1, 0.0, 3.0).T, IM.gabor_filter(0.1, np.pi / 2, 3.0))
     photo = (rng.random((20, 14, 3)) * 255).astype(np.uint8)
     feats = IM.texture_vector(photo)
     assert len(feats) == 6
@@ -199,8 +200,7 @@ def test_texture_kernels_against_direct_formulas():
     g = np.clip(IM.gray(sq), 0, 1)
     assert feats[4:] == pytest.approx(list(IM.glcm_stats((g * 255).astype(np.uint8))))
     # on a constant image every pixel of the response is the kernel sum
-    flat = np.full((30, 30), 0.5)
-    assert np.allclose(IM.convolve_reflect(flat, kern), 0.5 * kern.sum())
+    assert IM.mean_response_weights(kern, 30).sum() == pytest.approx(kern.sum())
 
 
 def test_combining_marks_end_words(spark):
