@@ -233,7 +233,7 @@ def fit_models(documents: DataFrame, labels: DataFrame,
 
     tallies = stored(sample.coalesce(4).mapInArrow(tally, "feature long, n double, junk double, abuse double")
                      .groupBy("feature").agg(*[F.sum(c).alias(c) for c in ("n", "junk", "abuse")]), "feature-tallies")
-    models = []
+    kept = []
     for target, total in (("junk", junk), ("abuse", abuse)):
         # how far the target's sum over a feature's documents is from what
         # their number alone would give, in standard errors
@@ -242,18 +242,36 @@ def fit_models(documents: DataFrame, labels: DataFrame,
                   / F.sqrt(F.col("n") * (share * (1 - share)) + F.lit(0.5)))
         telling = (tallies.select("feature", errors.alias("errors")).filter(F.col("errors") >= TELLING)
                    .orderBy(F.desc("errors"), "feature").limit(KEPT_FEATURES))
-        kept = np.array(sorted(r["feature"] for r in telling.collect()), np.int32)
-
-        def only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                lists = [np.intersect1d(f, kept, assume_unique=True) for f in batch.column(1).to_numpy(zero_copy_only=False)]
-                yield pa.record_batch([batch.column(0), pa.array(lists, pa.list_(pa.int32()))], ["target", "features"])
-
-        rows = (sample.select(target, "features").mapInArrow(only, "target double, features array<int>")
-                .toPandas())  # bounded by the sample and the features kept
-        lengths = rows.features.map(len).to_numpy(np.int64) if len(rows) else np.zeros(0, np.int64)
-        feature = np.concatenate([np.zeros(0, np.int64), *rows.features]).astype(np.int64)
-        models.append(fit_scorer(feature, np.repeat(np.arange(len(rows)), lengths), rows.target.to_numpy(float)))
+        kept.append(np.array(sorted(r["feature"] for r in telling.collect()), np.int64))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        targets, found, rows = [np.zeros((2, 0))], [[np.zeros((2, 0), np.int64)] for _ in kept], 0
+        wanted = np.zeros((len(kept), FEATURES), bool)
+        for mask, names in zip(wanted, kept):
+            mask[names] = True
+        for batch in batches:
+            feature = batch.column(2).flatten().to_numpy()
+            row = rows + np.repeat(np.arange(len(batch)), np.diff(batch.column(2).offsets.to_numpy()))
+            for mask, parts in zip(wanted, found):
+                used = mask[feature]
+                parts.append(np.stack([feature[used], row[used]]))
+            targets.append(np.stack([batch.column(i).to_numpy() for i in (0, 1)]))
+            rows += len(batch)
+        for model, (target, parts, names) in enumerate(zip(np.concatenate(targets, axis=1), found, kept)):
+            feature, row = np.concatenate(parts, axis=1)
+            scorer = fit_scorer(feature, row, target)
+            yield pa.record_batch([pa.array([model]), pa.array([scorer.bias]),
+                                   pa.array([names.tolist()], pa.list_(pa.int64())),
+                                   pa.array([scorer.weight[names].tolist()], pa.list_(pa.float64()))],
+                                  ["model", "bias", "feature", "weight"])
+
+    # one task reads the sample, which is bounded, and hands back the few weights
+    fitted = sample.coalesce(1).mapInArrow(
+        fit, "model long, bias double, feature array<long>, weight array<double>").collect()
+    models = [Scorer(np.zeros(FEATURES, np.float32), -1.0) for _ in kept]
+    for r in fitted:
+        models[r["model"]].bias = r["bias"]
+        models[r["model"]].weight[r["feature"]] = r["weight"]
     return models[0], models[1]
 
 
