@@ -8,39 +8,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Largest dimension (in rows, and in estimated bytes) that is shipped to
-#: every task.  Above either the join falls back to a shuffle join, which
-#: adaptive execution may still turn into a broadcast once it has seen the
-#: real sizes.
+#: Largest dimension (in rows, and in bytes of its values as text) that is
+#: shipped to every task.  Above either the join falls back to a shuffle join,
+#: which adaptive execution may still turn into a broadcast once it has seen
+#: the real sizes.
 BROADCAST_ROW_LIMIT = 2_000_000
 BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 
-def _estimated_bytes(df: DataFrame) -> int | None:
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
                       max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
-    """Marks ``df`` for broadcast only after checking that it is small.
+    """Marks ``df`` for broadcast only after measuring that it is small.
 
-    The row check reads at most ``max_rows + 1`` rows, so it costs little
-    even when the side turns out to be large; the optimizer's size estimate
-    must also stay under ``max_bytes``.  A large side is joined by shuffle
-    instead of being collected onto the driver.
+    The check reads at most ``max_rows + 1`` rows, so it costs little even
+    when the side turns out to be large.  A side with more rows or bytes is
+    joined by shuffle instead of being collected onto the driver.
     """
-    n = df.limit(max_rows + 1).count()
-    if n > max_rows:
-        return df
-    size = _estimated_bytes(df)
-    if size is not None and size > max_bytes and n * 64 > max_bytes:
-        # the estimate is an upper bound from file sizes; when the exact row
-        # count times a modest row width already fits, trust the count
-        return df
-    return F.broadcast(df)
+    width = F.octet_length(F.struct("*").cast("string"))
+    rows, size = df.limit(max_rows + 1).select(width.alias("width")).agg(F.count("*"), F.sum("width")).first()
+    return df if rows > max_rows or (size or 0) > max_bytes else F.broadcast(df)
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,

@@ -86,6 +86,15 @@ def encode_labels(labelled: DataFrame, indexer=None) -> DataFrame:
                             .cast("int")).drop("__code")
 
 
+def decode_labels(coded: DataFrame, indexer, code: str = "label_code",
+                  name: str = "label_name") -> DataFrame:
+    """Adds the label that each code stands for, such as the class a model
+    predicts; a null or unknown code gets null.  ``indexer`` comes from
+    ``fit_label_codes``."""
+    labels = F.array(*[F.lit(label) for label in indexer.labels])
+    return coded.withColumn(name, F.get(labels, F.col(code).cast("int")))
+
+
 def run_encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_labels(keyword_label(read_table(spark, data_dir, "dishes"))).select(
         "filename", "split", "allergens", "label_code")

@@ -203,6 +203,15 @@ def test_texture_kernels_against_direct_formulas():
     assert IM.mean_response_weights(kern, 30).sum() == pytest.approx(kern.sum())
 
 
+def test_codes_turn_back_into_labels(spark, sf01):
+    labelled = A.keyword_label(read_table(spark, sf01, "dishes"))
+    indexer = A.fit_label_codes(labelled.filter("allergens IS NOT NULL AND split = 'train'"))
+    out = A.decode_labels(A.encode_labels(labelled, indexer), indexer)
+    assert out.count() > 0 and out.filter("NOT label_name <=> allergens").isEmpty()
+    odd = A.decode_labels(spark.createDataFrame([(None,), (7,)], "label_code int"), indexer)
+    assert [r.label_name for r in odd.collect()] == [None, None]
+
+
 def test_combining_marks_end_words(spark):
     dishes = _dishes(spark, ["egg\u0301 rice"])
     assert A.keyword_label(dishes).first().allergens == A.CONTAINS

@@ -74,3 +74,8 @@ def test_bounded_broadcast_refuses_large_sides(spark):
         .logical().toString().lower()
     assert "broadcast" not in bounded_broadcast(df, max_rows=10)._jdf.queryExecution() \
         .logical().toString().lower()
+    wide = df.selectExpr("id", "repeat('x', 1000) AS text")
+    assert "broadcast" not in bounded_broadcast(wide, max_bytes=10_000)._jdf.queryExecution() \
+        .logical().toString().lower()
+    assert "broadcast" in bounded_broadcast(wide, max_bytes=100_000)._jdf.queryExecution() \
+        .logical().toString().lower()
