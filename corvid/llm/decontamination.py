@@ -194,8 +194,9 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     and no hits, benchmark items without words are never found, and rows
     repeated exactly are reported once.
 
-    Returns ``doc_id``, ``n_words``, ``n_hit``, ``items`` (sorted ids of the
-    items found) and ``near_items`` (items found with small changes).
+    Returns ``doc_id``, ``version`` (``xxhash64`` of the text, which tells rows
+    with one id or none apart), ``n_words``, ``n_hit``, ``items`` (sorted ids
+    of the items found) and ``near_items`` (items found with small changes).
     """
     items = stored(benchmark_items(benchmark), "benchmark-items")
     rare = stored(rare_words(items, word_frequency(documents, items), window, rarest), "rare-words")
@@ -224,7 +225,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     hit = F.size(F.array_distinct(F.flatten(F.transform(
         "runs", lambda r: F.sequence(r["first"], r["last"])))))
     return merged.select(
-        "doc_id", (F.col("end") - 1).cast("long").alias("n_words"), hit.cast("long").alias("n_hit"),
+        "doc_id", "version", (F.col("end") - 1).cast("long").alias("n_words"), hit.cast("long").alias("n_hit"),
         F.array_sort(F.array_distinct("item_ids")).alias("items"),
         F.array_sort(F.array_distinct("near_ids")).alias("near_items"))
 
@@ -243,9 +244,10 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that repeat no window of a benchmark item, unchanged.
 
-    Documents without an id cannot be told apart by their hits and stay only
-    if none of them is contaminated.
+    Rows that share an id, or have none, are judged each by its own text.
     """
     bad = (find_contamination(documents, benchmark).filter("n_hit > 0")
-           .select(F.col("doc_id").alias("__contaminated")).distinct())
-    return documents.join(bad, documents["doc_id"].eqNullSafe(bad["__contaminated"]), "left_anti")
+           .select(F.col("doc_id").alias("__contaminated"), F.col("version").alias("__version")))
+    same = (documents["doc_id"].eqNullSafe(bad["__contaminated"])
+            & (F.xxhash64(documents["text"]) == bad["__version"]))
+    return documents.join(bad, same, "left_anti")

@@ -41,6 +41,13 @@ def test_decontamination_finds_whole_windows_only(spark, docs):
     assert all(v[1] == 0 for k, v in got.items() if k not in (7, 8))
 
 
+def test_only_contaminated_texts_are_dropped(spark):
+    rows = [(None, PASSAGE), (None, "clean"), (None, None), (1, PASSAGE), (1, "clean"), (2, "clean"), (2, "clean")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = decontamination.drop_contaminated(documents, spark.createDataFrame([(1, PASSAGE)], "item_id long, text string"))
+    assert Counter(map(tuple, kept.collect())) == Counter(r for r in rows if r[1] != PASSAGE)
+
+
 def test_near_copies_share_a_group(docs):
     rows = near_duplicates.near_duplicate_groups(docs).collect()
     got = {r.doc_id: r.group_id for r in rows}
