@@ -42,9 +42,10 @@ BANDS, ROWS = 10, 4
 FREQUENCY_TABLE = 1 << 18
 
 #: Least weight of a shingle that stands in every document, against 1 for one
-#: in a single document: when sampling, and when verifying.  The latter is
-#: high, lest a few edits outweigh the text that a large group shares.
-SAMPLING_FLOOR, VERIFYING_FLOOR = 0.3, 0.8
+#: in a single document.  It is high, lest a few edits outweigh the text that a
+#: large group shares.  Samples are drawn with the weights that verification
+#: uses, so the bands find frequent texts as surely as rare ones.
+LEAST_WEIGHT = 0.8
 
 #: Documents on each side of a block of comparisons.
 BLOCK = 512
@@ -144,7 +145,7 @@ def signatures(documents: DataFrame, idf: np.ndarray) -> DataFrame:
                     at = np.flatnonzero(new)
                     times = np.diff(np.append(at, len(h)))
                     entry = (h[at] & np.uint64(FREQUENCY_TABLE - 1)).astype(np.int64)
-                    weight = times * (SAMPLING_FLOOR + (1 - SAMPLING_FLOOR) * idf[entry])
+                    weight = times * (LEAST_WEIGHT + (1 - LEAST_WEIGHT) * idf[entry])
                     first = np.searchsorted(o[at], some)
                     samples = _sample(h[at], weight.astype(np.float32), first, draws)
                     keys = (samples * (salts | np.uint64(1))).reshape(BANDS, ROWS, -1).sum(axis=1, dtype=np.uint64)
@@ -179,7 +180,7 @@ def weighted_jaccard(a: bytes, b: bytes, weight: np.ndarray) -> float:
 
 def _verified(pairs: DataFrame, vectors: DataFrame, idf: np.ndarray, similarity: float) -> DataFrame:
     """The pairs ``a, b`` whose documents are similar enough."""
-    weight = VERIFYING_FLOOR + (1 - VERIFYING_FLOOR) * idf
+    weight = LEAST_WEIGHT + (1 - LEAST_WEIGHT) * idf
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
@@ -192,7 +193,7 @@ def _verified(pairs: DataFrame, vectors: DataFrame, idf: np.ndarray, similarity:
 
 def _connected(idf: np.ndarray, similarity: float):
     """Compares the two sides of a block and connects what is similar."""
-    weight = VERIFYING_FLOOR + (1 - VERIFYING_FLOOR) * idf
+    weight = LEAST_WEIGHT + (1 - LEAST_WEIGHT) * idf
 
     def elements(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All shingles with their document; the second of two equal shingles

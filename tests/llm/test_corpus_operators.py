@@ -58,6 +58,18 @@ def test_near_copies_share_a_group(docs):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, *range(4, 12)}
 
 
+def test_single_edits_of_a_frequent_text_are_found(spark):
+    rng = random.Random(4)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n))
+    frequent = prose(300)
+    texts = [frequent] * 1000 + [f"{frequent} {prose(55)}" for _ in range(300)] + [prose(100) for _ in range(1700)]
+    rows = near_duplicates.near_duplicate_groups(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    groups = {r.doc_id: r.group_id for r in rows}
+    assert sum(groups[i] != 0 for i in range(1300)) <= 3
+    assert all(groups[i] == i for i in range(1300, 3000))
+
+
 def test_license_names_and_places(docs):
     got = {r.doc_id: r for r in license_scan.scan_licenses(docs).collect()}
     assert (got[8].n_base, got[8].labels, got[8].score) == (1, "mit", 1.0)
