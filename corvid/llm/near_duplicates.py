@@ -9,10 +9,11 @@
 3. Candidates are verified by the weighted Jaccard similarity of their whole
    shingle multisets.
 
-Equal texts are set aside first, one of each standing for all.  In every
-bucket of a band all members are compared with one hub, and only members that
-are still in different groups afterwards are compared with one another, in blocks
-of bounded size from which only their connections come out.  A group of near
+A document is known by its id and its text, so rows that share an id, or have
+none, are told apart.  Equal texts are set aside first, one of each standing
+for all.  In every bucket of a band all members are compared with one hub, and
+only members that are still in different groups afterwards are compared with
+one another, in blocks of bounded size from which only their connections come out.  A group of near
 copies thus costs about as many comparisons as it has members, and no link
 between groups is missed.
 """
@@ -115,13 +116,14 @@ def _sample(hashes: np.ndarray, weight: np.ndarray, first: np.ndarray, draws: tu
 
 
 def signatures(documents: DataFrame, idf: np.ndarray) -> DataFrame:
-    """Per document row: ``doc_id``, ``copy`` (a hash that equal word
-    sequences share), ``bands`` and ``shingles`` (their sorted 32-bit hashes).
+    """Per document row: ``doc_id``, ``version`` (``xxhash64`` of the text),
+    ``copy`` (a hash that equal word sequences share), ``bands`` and
+    ``shingles`` (their sorted 32-bit hashes).
 
     A text without words has no bands; it equals the very same text only, and
     a null text equals nothing.
     """
-    schema = "doc_id long, copy long, bands array<long>, shingles binary"
+    schema = "doc_id long, version long, copy long, bands array<long>, shingles binary"
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         draws = _draws()
@@ -132,7 +134,7 @@ def signatures(documents: DataFrame, idf: np.ndarray) -> DataFrame:
                 hashes, n = shingle_hashes(words, counts, SHINGLE)
                 some = np.flatnonzero(n)
                 ends, word_ends = np.cumsum(n), np.cumsum(counts)
-                names, texts = batch.column(0).slice(row, len(n)), batch.column(2).slice(row, len(n))
+                names, versions, texts = (batch.column(i).slice(row, len(n)) for i in (0, 2, 3))
                 copy = texts.to_numpy(zero_copy_only=False).copy()
                 bands: list = [None] * len(n)
                 vectors: list = [None] * len(n)
@@ -159,11 +161,11 @@ def signatures(documents: DataFrame, idf: np.ndarray) -> DataFrame:
                         vectors[k] = np.sort(hashes[ends[k] - n[k]:ends[k]].astype(np.uint32)).tobytes()
                     copy[some] = sequence.view(np.int64)
                 yield pa.record_batch(
-                    [names, pa.array(copy, pa.int64(), from_pandas=True), pa.array(bands, pa.list_(pa.int64())),
-                     pa.array(vectors, pa.binary())], ["doc_id", "copy", "bands", "shingles"])
+                    [names, versions, pa.array(copy, pa.int64()), pa.array(bands, pa.list_(pa.int64())),
+                     pa.array(vectors, pa.binary())], ["doc_id", "version", "copy", "bands", "shingles"])
 
     return documents.select(
-        F.col("doc_id").cast("long"), "text",
+        F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("version"),
         F.when(F.col("text").isNull(), F.xxhash64(F.lit("null"), "doc_id"))
         .otherwise(F.xxhash64("text")).alias("copy")).mapInArrow(sign, schema)
 
@@ -186,8 +188,8 @@ def _verified(pairs: DataFrame, vectors: DataFrame, idf: np.ndarray, similarity:
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([weighted_jaccard(x, y, weight) >= similarity for x, y in zip(a, b)])
 
-    one = vectors.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
-    two = vectors.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y"))
+    one = vectors.select(F.col("copy").alias("a"), F.col("shingles").alias("x"))
+    two = vectors.select(F.col("copy").alias("b"), F.col("shingles").alias("y"))
     return pairs.join(one, "a").join(two, "b").filter(similar("x", "y")).select("a", "b")
 
 
@@ -207,7 +209,7 @@ def _connected(idf: np.ndarray, similarity: float):
 
     def connect(block: pa.Table) -> pa.Table:
         block = block.combine_chunks()
-        ids, group, side = (block.column(c).to_numpy() for c in ("doc_id", "group", "side"))
+        ids, group, side = (block.column(c).to_numpy() for c in ("copy", "group", "side"))
         a, b = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
         if not len(a) or not len(b):
             return pa.table({"a": ids[:0], "b": ids[:0]})
@@ -235,63 +237,70 @@ def _connected(idf: np.ndarray, similarity: float):
 
 
 def near_duplicate_groups(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """One row per ``doc_id`` with its ``group_id``, the smallest id of its
-    group of near copies, and ``copy_of``, the smallest id with equal words.
+    """One row per document, which is a distinct pair of id and text.
 
-    Null texts are alone in their groups, as are texts without words unless
-    the very same text repeats.  Rows that share an id are one document: their
-    groups are joined.  Rows without an id are left out.
+    Returns ``doc_id``, ``version`` (``xxhash64`` of the text), ``group_id``
+    (the smallest id of the document's group of near copies), ``copy_of`` (the
+    smallest id with equal words) and ``kept``, true for one document of each
+    group: the one with the smallest id, then hash.  Missing ids come last.
+
+    Null texts are near copies of nothing, and texts without words only of the
+    very same text.
     """
     idf = inverse_frequency(*document_frequency(documents))
-    signed = stored(signatures(documents.filter("doc_id IS NOT NULL"), idf), "signatures")
-    first = signed.groupBy("copy").agg(F.min("doc_id").alias("copy_of"))
-    copies = stored(signed.select("doc_id", "copy").join(first, "copy").select("doc_id", "copy_of", "copy"),
-                    "copies")
-    kept = first.select("copy", F.col("copy_of").alias("doc_id"))
-    banded = (signed.select("copy", "doc_id", "bands").join(kept, ["copy", "doc_id"])
-              .select("doc_id", F.explode("bands").alias("bucket")))
-    hubs = banded.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last"))
+    signed = stored(signatures(documents, idf), "signatures")
+    banded = signed.select("copy", F.explode("bands").alias("bucket")).distinct()
+    hubs = banded.groupBy("bucket").agg(F.min("copy").alias("hub"), F.max("copy").alias("last"))
     members = stored(banded.join(hubs.filter("hub <> last").select("bucket", "hub"), "bucket"), "buckets")
-    vectors = stored(signed.filter("shingles IS NOT NULL").select("doc_id", "shingles")
-                     .join(members.select("doc_id").distinct().hint("merge"), "doc_id", "left_semi"), "shingle-vectors")
-    spokes = members.filter("doc_id <> hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct()
-    same_id = copies.filter("doc_id <> copy_of").select(F.col("doc_id").alias("a"), F.col("copy_of").alias("b"))
+    vectors = stored(signed.filter("shingles IS NOT NULL").select("copy", "shingles").dropDuplicates(["copy"])
+                     .join(members.select("copy").distinct().hint("merge"), "copy", "left_semi"), "shingle-vectors")
+    spokes = members.filter("copy <> hub").select(F.col("copy").alias("a"), F.col("hub").alias("b")).distinct()
     links = stored(_verified(spokes, vectors, idf, similarity), "hub-links")
     groups = connected_min_label(links)
 
     # members of one bucket that are still apart: those outside the bucket's
     # largest group are compared with everyone of other groups
-    placed = (members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .select("bucket", "doc_id", F.coalesce("label", "doc_id").alias("group")))
+    placed = (members.join(groups.withColumnRenamed("node", "copy"), "copy", "left")
+              .select("bucket", "copy", F.coalesce("label", "copy").alias("group")))
     sizes = placed.groupBy("bucket", "group").count()
     mixed = (sizes.groupBy("bucket").agg(
         F.max_by("group", F.struct("count", "group")).alias("largest"), F.count("*").alias("groups"),
         F.sum("count").alias("all"), (F.sum("count") - F.max("count")).alias("fewer")).filter("groups > 1"))
     apart = placed.join(mixed, "bucket")
     blocks = lambda n: F.ceil(F.col(n) / BLOCK)
-    number = F.xxhash64("doc_id")
+    number = F.xxhash64("copy")
     one = (apart.filter("group <> largest").withColumn("x", F.pmod(number, blocks("fewer")))
            .withColumn("y", F.explode(F.sequence(F.lit(0).cast("long"), blocks("all") - 1))).withColumn("side", F.lit(0)))
     two = (apart.withColumn("x", F.explode(F.sequence(F.lit(0).cast("long"), blocks("fewer") - 1)))
            .withColumn("y", F.pmod(number, blocks("all"))).withColumn("side", F.lit(1)))
-    columns = ["bucket", "x", "y", "side", "doc_id", "group"]
-    rest = (one.select(columns).union(two.select(columns)).join(vectors, "doc_id")
+    columns = ["bucket", "x", "y", "side", "copy", "group"]
+    rest = (one.select(columns).union(two.select(columns)).join(vectors, "copy")
             .groupBy("bucket", "x", "y").applyInArrow(_connected(idf, similarity), "a long, b long"))
-    labels = connected_min_label(links.union(rest).union(same_id))
-    return (copies.groupBy("doc_id").agg(F.min("copy_of").alias("copy_of"))
-            .join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            .select("doc_id", F.coalesce("label", "doc_id").alias("group_id"), "copy_of"))
+    labels = connected_min_label(links.union(rest))
+
+    rows = signed.select("doc_id", "version", "copy").distinct()
+    place = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "version")
+    firsts = (rows.groupBy("copy").agg(F.min(place).alias("first"))
+              .join(labels.withColumnRenamed("node", "copy"), "copy", "left")
+              .select("copy", "first", F.coalesce("label", "copy").alias("group")))
+    best = firsts.groupBy("group").agg(F.min("first").alias("best"))
+    return (rows.join(firsts.join(best, "group"), "copy")
+            .select("doc_id", "version", F.col("best.doc_id").alias("group_id"),
+                    F.col("first.doc_id").alias("copy_of"), (place == F.col("best")).alias("kept")))
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-copy group of every document; the smallest id of each stays."""
-    return (near_duplicate_groups(read(spark, data_dir, "documents"))
-            .withColumn("kept", F.col("doc_id") == F.col("group_id")))
+    return near_duplicate_groups(read(spark, data_dir, "documents"))
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """Keeps one document of every group of near copies, and all documents
-    without an id, which cannot be told apart."""
-    extra = (near_duplicate_groups(documents).filter("doc_id <> group_id")
-             .select(F.col("doc_id").alias("__extra")))
-    return documents.join(extra, documents["doc_id"] == extra["__extra"], "left_anti")
+    """Keeps exactly one row of every group of near copies, unchanged.
+
+    Repeated rows are dropped first: each task keeps one of its own before any
+    are moved, so a document that fills much of the table burdens no task.
+    """
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("version"))
+    kept = near_duplicate_groups(documents).filter("kept").select(F.struct("doc_id", "version").alias("__document"))
+    return (documents.withColumn("__document", key).dropDuplicates(["__document"])
+            .join(kept, "__document", "left_semi").drop("__document"))

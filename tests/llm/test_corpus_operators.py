@@ -51,11 +51,23 @@ def test_only_contaminated_texts_are_dropped(spark):
 def test_near_copies_share_a_group(docs):
     rows = near_duplicates.near_duplicate_groups(docs).collect()
     got = {r.doc_id: r.group_id for r in rows}
-    assert len(rows) == len(got) == 11
+    assert len(rows) == 12 and len(got) == 11  # two texts have the id 11
     assert got[1] == got[2] == got[3] == 1
     assert all(got[i] == i for i in range(4, 12))
     kept = near_duplicates.drop_near_duplicates(docs)
-    assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, *range(4, 12)}
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [1, *range(4, 12), 11]
+
+
+def test_one_row_of_each_group_stays(spark):
+    rng = random.Random(5)
+    one, two, three = (" ".join("".join(rng.choices("abcdefghij", k=5)) for _ in range(80)) for _ in range(3))
+    rows = [(None, one), (None, one), (None, one + " more"), (None, None), (None, None), (None, "clean"),
+            (7, two), (7, three), (8, two + " more"), (8, two + " more"), (9, None), (9, "")]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id int, text string"))
+    got = Counter(map(tuple, kept.collect()))
+    first = [(None, one), (None, one + " more")]
+    assert sum(got.pop(r, 0) for r in first) == 1
+    assert got == Counter([(None, None), (None, "clean"), (7, two), (7, three), (9, None), (9, "")])
 
 
 def test_single_edits_of_a_frequent_text_are_found(spark):
