@@ -11,8 +11,8 @@ The search works like a phrase query in a text index, over the whole corpus:
    item's start at ``p - o``.  Where the lists of rare words agree on a start,
    the words around the lead are compared with the item's own words, which
    leaves exact phrase matches only.
-4. Leads that come in the item's order with a few words put in or left out
-   are reported as proximity matches.
+4. Leads and the rarest words of an item that agree on its start up to a few
+   words put in or left out are reported as proximity matches.
 
 Only DataFrame expressions run on the corpus.  The sole broadcasts are the
 benchmark's own words, whose size is checked first.
@@ -39,9 +39,12 @@ WINDOW = 10
 #: Rare words of each window whose posting lists are intersected.
 RARE_WORDS = 2
 
-#: Words that may be put in or left out in a proximity match, and leads that
-#: must follow one another in it.
-SLOP, NEAR_LEADS = 2, 3
+#: Words that may be put in or left out between the words of a proximity match.
+SLOP = 2
+
+#: Rarest words of a whole item that proximity looks for besides the leads, and
+#: words that a match needs.  One more than needed lets any one of them change.
+NEAR_WORDS, NEAR_NEEDED = 4, 3
 
 
 def framed_words(text: Column) -> Column:
@@ -90,6 +93,27 @@ def rare_words(items: DataFrame, frequency: DataFrame, window: int = WINDOW,
             .groupBy("item", "offset", "term").agg(F.max(F.col("rank") == 1).alias("lead")))
 
 
+def near_words(items: DataFrame, frequency: DataFrame, rare: DataFrame) -> DataFrame:
+    """The words that proximity matches of every item are made of: its leads
+    and its ``NEAR_WORDS`` rarest words, at every place where they stand.
+
+    Returns ``item``, ``offset``, ``term`` and ``needed``, the different words
+    that make a match: ``NEAR_NEEDED``, or two in an item of fewer than four
+    different words, or the only one.
+    """
+    placed = (items.select("item", F.posexplode("item_words").alias("offset", "word"))
+              .select("item", "offset", F.xxhash64("word").alias("term")))
+    ranked = (placed.select("item", "term").distinct().join(frequency, "term", "left")
+              .withColumn("rank", F.row_number().over(
+                  Window.partitionBy("item").orderBy(F.coalesce("frequency", F.lit(0)), "term"))))
+    chosen = (ranked.filter(F.col("rank") <= NEAR_WORDS).select("item", "term")
+              .union(rare.filter("lead").select("item", "term")).distinct())
+    n = F.count("*")
+    needed = chosen.groupBy("item").agg(
+        F.when(n > NEAR_NEEDED, NEAR_NEEDED).otherwise(F.least(n, F.lit(2))).alias("needed"))
+    return placed.join(chosen, ["item", "term"]).join(needed, "item").select("item", "offset", "term", "needed")
+
+
 def _tokens(documents: DataFrame) -> DataFrame:
     """Every word of every document with its position, and the word array.
 
@@ -113,15 +137,16 @@ def word_frequency(documents: DataFrame, items: DataFrame) -> DataFrame:
             .groupBy("term").agg(F.count("*").alias("frequency")))
 
 
-def positional_index(documents: DataFrame, rare: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Postings of the rare words, sorted by word in each file.
+def positional_index(documents: DataFrame, wanted: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Postings of the ``wanted`` words (``term`` and ``lead``), sorted by word
+    in each file.
 
     Columns: ``term`` (the word's hash), ``doc_id``, ``version`` (a hash of the text, which
     tells rows with one id apart), ``pos`` and, for leads, ``around``: the
     words up to ``window - 1`` places to either side.  The empty word's last
     posting holds a document's number of words plus one.
     """
-    terms = rare.groupBy("term").agg(F.max("lead").alias("lead"))
+    terms = wanted.groupBy("term").agg(F.max("lead").alias("lead"))
     frame = documents.sparkSession.range(1).select(F.xxhash64(F.lit("")).alias("term"),
                                                    F.lit(False).alias("lead"))
     before = F.least("pos", F.lit(window - 1))
@@ -163,24 +188,21 @@ def phrase_matches(index: DataFrame, rare: DataFrame, items: DataFrame,
                     (F.col("pos") + F.col("after")).alias("last")))
 
 
-def proximity_matches(index: DataFrame, rare: DataFrame, slop: int = SLOP,
-                      leads: int = NEAR_LEADS) -> DataFrame:
-    """Documents where ``leads`` rare words of an item follow one another in
-    the item's order, with at most ``slop`` words put in or left out.
+def proximity_matches(index: DataFrame, near: DataFrame, slop: int = SLOP) -> DataFrame:
+    """Documents where enough words of an item put its start at the same place,
+    give or take ``slop`` words put in or left out between them.
+
+    Every posting counts for each run of ``slop + 1`` starts that its own start
+    is in, so neither repeated words nor stray ones part a match.
 
     Returns the distinct ``doc_id``, ``version`` and ``item``.
     """
-    lists = (index.filter("around IS NOT NULL")
-             .join(bounded_broadcast(rare.filter("lead")), "term")
-             .select("doc_id", "version", "item", "pos", "offset"))
-    order = Window.partitionBy("doc_id", "version", "item").orderBy("pos", "offset")
-    recent = F.collect_list(F.struct((F.col("pos") - F.col("offset")).alias("start"), "offset")).over(
-        order.rowsBetween(-(leads - 1), 0))
-    starts, offsets = F.col("recent.start"), F.col("recent.offset")
-    return (lists.withColumn("recent", recent)
-            .filter((F.size("recent") == leads) & (offsets == F.array_sort(F.array_distinct(offsets)))
-                    & (F.array_max(starts) - F.array_min(starts) <= slop))
-            .select("doc_id", "version", "item").distinct())
+    start = F.col("pos") - F.col("offset")
+    return (index.join(bounded_broadcast(near), "term")
+            .select("doc_id", "version", "item", "term", "needed",
+                    F.explode(F.sequence(start - slop, start)).alias("run"))
+            .groupBy("doc_id", "version", "item", "needed", "run").agg(F.count_distinct("term").alias("n"))
+            .filter("n >= needed").select("doc_id", "version", "item").distinct())
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW,
@@ -199,8 +221,11 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     of the items found) and ``near_items`` (items found with small changes).
     """
     items = stored(benchmark_items(benchmark), "benchmark-items")
-    rare = stored(rare_words(items, word_frequency(documents, items), window, rarest), "rare-words")
-    index = stored(positional_index(documents, rare, window), "positional-index")
+    frequency = stored(word_frequency(documents, items), "word-frequency")
+    rare = stored(rare_words(items, frequency, window, rarest), "rare-words")
+    near_places = stored(near_words(items, frequency, rare), "near-words")
+    wanted = rare.select("term", "lead").union(near_places.select("term", F.lit(False)))
+    index = stored(positional_index(documents, wanted, window), "positional-index")
     ids = bounded_broadcast(items.select("item", "item_ids"))
     exact = (phrase_matches(index, rare, items, window, rarest)
              .groupBy("doc_id", "version", "item")
@@ -208,7 +233,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
              .join(ids, "item")
              .select("doc_id", "version", F.lit(None).cast("int").alias("end"), "runs", "item_ids",
                      F.lit(None).cast("array<bigint>").alias("near_ids")))
-    near = (proximity_matches(index, rare).join(ids, "item")
+    near = (proximity_matches(index, near_places).join(ids, "item")
             .select("doc_id", "version", F.lit(None).cast("int").alias("end"),
                     F.lit(None).cast("array<struct<first:int,last:int>>").alias("runs"),
                     F.lit(None).cast("array<bigint>").alias("item_ids"),

@@ -41,6 +41,17 @@ def test_decontamination_finds_whole_windows_only(spark, docs):
     assert all(v[1] == 0 for k, v in got.items() if k not in (7, 8))
 
 
+def test_edited_copies_of_every_item_are_near(spark):
+    items = {1: "a b c d e f g h i j", 2: "k l m k n o p q r k s t", 3: "u v w"}
+    texts = ["x a b c d e new f g h i j", "a b c d changed f g h i j", "k l m k n o new p q r k s t", "u new v w",
+             "k new k l m k n o p q r left k s t k", "j i h g f e d c b a", "a x x x x x x x x x x x b x x x x j", "u x x x x w"]
+    found = decontamination.find_contamination(
+        spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"),
+        spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    got = {r.doc_id: r.near_items for r in found.collect()}
+    assert [got[i] for i in range(8)] == [[1], [1], [2], [3], [2], [], [], []]
+
+
 def test_only_contaminated_texts_are_dropped(spark):
     rows = [(None, PASSAGE), (None, "clean"), (None, None), (1, PASSAGE), (1, "clean"), (2, "clean"), (2, "clean")]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
