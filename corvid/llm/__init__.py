@@ -1,4 +1,4 @@
 """Operators that prepare text corpora for language-model training:
-decontamination, near-duplicate detection, licence and personal-data scans,
-sharding, URL filtering, sequence packing, token files and a quality
-classifier."""
+decontamination, near-duplicate detection, repeated-text removal, licence and
+personal-data scans, sharding, URL filtering, sequence packing, token files, a
+quality classifier, lexical search and centroid clusters."""
