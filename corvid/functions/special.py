@@ -23,6 +23,28 @@ _STD_NORMAL = NormalDist()
 # Scalar helpers
 # --------------------------------------------------------------------------
 
+def normal_cdf_values(x: np.ndarray) -> np.ndarray:
+    """Standard normal distribution function of a whole array.
+
+    Near the centre the series x + x^3/3 + x^5/(3*5) + ... times the density is
+    added to one half; far out the tail is the density over the continued
+    fraction x + 1/(x + 2/(x + ...)).
+    """
+    x = np.asarray(x, np.float64)
+    far = np.minimum(np.abs(x), 40.0)
+    density = np.exp(-far * far / 2) / math.sqrt(2 * math.pi)
+    near = np.minimum(far, 5.0)
+    term, total = near, near
+    for k in range(3, 201, 2):
+        term = term * near * near / k
+        total = total + term
+    fraction = out = np.maximum(far, 5.0)
+    for k in range(60, 0, -1):
+        fraction = out + k / fraction
+    tail = np.where(far > 5, density / fraction, 0.5 - density * total)
+    return np.where(np.isnan(x), np.nan, np.where(x > 0, 1 - tail, tail))
+
+
 def normal_cdf_value(x: float) -> float:
     return 0.5 * math.erfc(-x / math.sqrt(2.0))
 
@@ -206,8 +228,7 @@ def fit_student_t_values(x: np.ndarray, lo_df: float = 1e-2, hi_df: float = 1e6,
 @pandas_udf(DoubleType())
 def normal_cdf(x: pd.Series) -> pd.Series:
     """Standard normal distribution function."""
-    return pd.Series([normal_cdf_value(v) if pd.notna(v) else None for v in x],
-                     dtype="float64")
+    return pd.Series(normal_cdf_values(x.to_numpy(np.float64, na_value=np.nan)))
 
 
 @pandas_udf(DoubleType())

@@ -2,10 +2,11 @@
 smaller order value.
 
 A plain window partitioned by key would put every row of a hot key into one
-task.  Instead the order axis is cut into ranges at approximate quantiles:
-the window runs per (key, range), and the last event of each earlier range is
-carried forward from a small per-(key, range) table.  A key holding a third of
-all rows is then spread over as many tasks as there are ranges.
+task.  Where a key has too many rows for that, the order axis is cut into ranges
+at approximate quantiles of the busy keys: the window runs per (key, range), and
+the last event of each earlier range is carried forward from a small
+per-(key, range) table.  The busiest key decides the number of ranges, so a task
+holds about as many of its rows however large it grows.
 """
 
 from __future__ import annotations
@@ -15,6 +16,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from corvid.session import cut_lineage
+
+#: Rows of one key that a task handles together.
+KEY_ROWS = 200_000
+
 
 def _range_of(order_col: str, bounds: Sequence[float]):
     if not bounds:
@@ -24,24 +30,28 @@ def _range_of(order_col: str, bounds: Sequence[float]):
 
 
 def last_event_before(probes: DataFrame, events: DataFrame, key: str, order: str,
-                      event_cols: Sequence[str], ranges: int = 64,
+                      event_cols: Sequence[str], ranges: int | None = None,
                       result: str = "prior") -> DataFrame:
     """Adds struct column ``result`` to ``probes``: the ``event_cols`` of the
     event with the same ``key`` and the largest ``order`` strictly below the
     probe's, or null when there is none.
 
     ``order`` must be an integer column present in both inputs.  ``ranges``
-    bounds the parallelism available to a single hot key.
+    fixes the number of order ranges, which otherwise follows the busiest key.
     """
     probe_cols = probes.columns
     ev = events.select(F.col(key).alias("__key"), F.col(order).cast("long").alias("__ord"),
                        F.struct(*[F.col(c) for c in event_cols]).alias("__ev"))
     pr = probes.select(F.col(key).alias("__key"), F.col(order).cast("long").alias("__ord"),
                        F.struct(*[F.col(c) for c in probe_cols]).alias("__probe"))
-    both = ev.unionByName(pr, allowMissingColumns=True)
+    both = cut_lineage(ev.unionByName(pr, allowMissingColumns=True))
 
+    per_key = both.groupBy("__key").count()
+    busiest = per_key.agg(F.max("count")).first()[0] or 0
+    ranges = ranges or 1 + busiest // KEY_ROWS
+    busy = both.join(per_key.filter(F.col("count") * 2 > busiest), "__key", "left_semi")
     probs = [i / ranges for i in range(1, ranges)]
-    bounds = both.agg(F.percentile_approx(F.col("__ord").cast("double"), probs, 10000)).first()[0] \
+    bounds = busy.agg(F.percentile_approx(F.col("__ord").cast("double"), probs, 10000)).first()[0] \
         if ranges > 1 else []
     bounds = sorted(set(bounds or []))
     both = both.withColumn("__rng", _range_of("__ord", bounds))

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corvid.operators.relational import bounded_broadcast
 from corvid.session import cut_lineage
 
 
@@ -41,3 +42,26 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
         + F.col("__local")
     return out.withColumn(name, pos.cast("long")).drop(
         "__pid", "__local", *[f"__o{i}" for i in range(len(order))])
+
+
+def running_totals(df: DataFrame, keys: Sequence[str], order: str, amount: str,
+                   name: str = "before", partitions: int | None = None) -> DataFrame:
+    """Adds the sum of ``amount`` over the rows of the same ``keys`` with a
+    smaller ``order``.  Keys must not be null, and no two rows may be equal in
+    keys and order.
+
+    The rows are cut into ranges of keys and order, so a group holding most of
+    them is summed by many tasks; each range then adds the total of the group's
+    earlier ranges.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = cut_lineage(df.repartitionByRange(n, *keys, order).withColumn("__part", F.spark_partition_id()))
+    earlier = Window.partitionBy(*keys).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (ranged.groupBy(*keys, "__part").agg(F.sum(amount).alias("__sum"))
+               .select(*keys, "__part", F.sum("__sum").over(earlier).alias("__carry")))
+    local = (Window.partitionBy("__part", *keys).orderBy(order)
+             .rowsBetween(Window.unboundedPreceding, -1))
+    return (ranged.withColumn("__local", F.sum(amount).over(local))
+            .join(bounded_broadcast(carried), [*keys, "__part"])
+            .withColumn(name, F.coalesce("__local", F.lit(0)) + F.coalesce("__carry", F.lit(0)))
+            .drop("__part", "__local", "__carry"))

@@ -325,6 +325,24 @@ def write_triples(flat: DataFrame, out_root: str,
     return paths
 
 
+def store_graph(triples: DataFrame, path: str) -> None:
+    """Writes a graph as Parquet with one folder per predicate.
+
+    Spark balances the files: small predicates get one each, and one that holds
+    much of the graph is split over several.
+    """
+    (flatten_terms(triples).hint("rebalance", F.col("p"))
+     .write.mode("errorifexists").partitionBy("p").parquet(path))
+
+
+def stored_graph(spark: SparkSession, path: str) -> DataFrame:
+    """Reads a graph that :func:`store_graph` wrote; a filter on ``p`` reads only
+    the folders of these predicates."""
+    flat = spark.read.schema("s string, o_kind string, o_lex string, o_datatype string, o_lang string, p string").parquet(path)
+    term = F.struct(*[F.col(f"o_{f}").alias(f) for f in ("kind", "lex", "datatype", "lang")])
+    return flat.select("s", "p", term.alias("o"))
+
+
 # --------------------------------------------------------------------------
 # Reporting queries
 # --------------------------------------------------------------------------

@@ -21,13 +21,14 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from corvid.functions.columns import default, safe_ratio
+from corvid.functions.columns import default, epoch_to_date, safe_ratio
 from corvid.operators.asof import last_event_before
 from corvid.operators.relational import bounded_broadcast, lookup_first
+from corvid.session import cut_lineage
 from corvid.sources.files import stamped_path, write_snapshot
 from corvid.sources.tables import read_table
 
@@ -326,7 +327,7 @@ def publish_records(spark: SparkSession, data_dir: str, out_root: str,
 # Fetches and deletes against the state of their moment
 # --------------------------------------------------------------------------
 
-def lookup_records(fetches: DataFrame, events: DataFrame, ranges: int = 64) -> DataFrame:
+def lookup_records(fetches: DataFrame, events: DataFrame, ranges: int | None = None) -> DataFrame:
     """Answers each fetch with the customer's record as it stood just before
     it: ``found`` and a few record fields."""
     seen = last_event_before(
@@ -340,7 +341,7 @@ def lookup_records(fetches: DataFrame, events: DataFrame, ranges: int = 64) -> D
                        F.when(found, F.col("prior.request_id")).alias("record_request_id"))
 
 
-def delete_records(deletes: DataFrame, events: DataFrame, ranges: int = 64) -> DataFrame:
+def delete_records(deletes: DataFrame, events: DataFrame, ranges: int | None = None) -> DataFrame:
     """For each delete, whether the customer had a record just before it."""
     seen = last_event_before(deletes.select("request_id", "customer_name"), events,
                              "customer_name", "request_id", ["is_write"], ranges=ranges)
@@ -360,6 +361,29 @@ def run_delete_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return delete_records(req.filter(F.col("action") == "delete"), events)
 
 
+def record_history(events: DataFrame, ranges: int | None = None) -> DataFrame:
+    """Every version of every customer's record and the event that ended it.
+
+    One row per write: ``ended_by`` is the customer's next write or delete, and
+    ``state`` tells whether the version was ``replaced`` or ``deleted`` or is
+    ``current``.  The next event is the last one before in descending order, so
+    busy customers are split as in the lookups.
+    """
+    events = cut_lineage(events.select("request_id", "customer_name", "carbon_g", "vehicle_model_id", "is_write")
+                         .withColumn("__back", -F.col("request_id")))
+    seen = last_event_before(events.filter("is_write"), events, "customer_name", "__back",
+                             ["request_id", "is_write"], ranges=ranges, result="next")
+    state = (F.when(F.col("next").isNull(), "current").when(F.col("next.is_write"), "replaced")
+             .otherwise("deleted"))
+    return seen.select("request_id", "customer_name", "carbon_g", "vehicle_model_id",
+                       F.col("next.request_id").alias("ended_by"), state.alias("state"))
+
+
+def run_emission_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every customer's emission record, and what ended it."""
+    return record_history(_events(spark, data_dir))
+
+
 # --------------------------------------------------------------------------
 # Listing and totals
 # --------------------------------------------------------------------------
@@ -431,6 +455,33 @@ def emission_factors(responses: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("observations")))
 
 
+def emission_factor_drift(responses: DataFrame) -> DataFrame:
+    """Grams per kilometre of each vehicle model and month, against the latest
+    earlier month that has answers.
+
+    Every successful attempt counts whose body names a model, its carbon and a
+    positive distance in km or mi.  Months are UTC months of ``received_at``.
+    ``change_ratio`` is 1 without drift, and null in a model's first month or
+    after a month whose factor is 0.
+    """
+    km = (F.when(F.col("attrs.distance_unit") == "km", F.col("attrs.distance_value"))
+          .when(F.col("attrs.distance_unit") == "mi", F.col("attrs.distance_value") * KM_PER_MILE))
+    answers = (parse_responses(responses.filter("status = 201")).filter("valid")
+               .select("attrs.vehicle_model_id", "attrs.carbon_g", km.alias("km"),
+                       F.trunc(epoch_to_date(F.unix_seconds("received_at")), "month").alias("month"))
+               .filter("vehicle_model_id IS NOT NULL AND carbon_g IS NOT NULL AND km > 0"))
+    monthly = (answers.groupBy("vehicle_model_id", "month")
+               .agg(F.count("*").alias("n"), (F.sum("carbon_g") / F.sum("km")).alias("g_per_km")))
+    months = Window.partitionBy("vehicle_model_id").orderBy("month")
+    return monthly.select("*", F.lag("month").over(months).alias("previous_month"),
+                          safe_ratio(F.col("g_per_km"), F.lag("g_per_km").over(months)).alias("change_ratio"))
+
+
+def run_emission_factor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each vehicle model's grams per kilometre change from month to month."""
+    return emission_factor_drift(read_table(spark, data_dir, "estimate_responses"))
+
+
 def estimate_emissions(resolved: DataFrame, factors: DataFrame) -> DataFrame:
     """Carbon mass of each resolved request from its distance and its
     model's factor: grams (whole), kilograms and tonnes (2 decimals), and
@@ -590,3 +641,29 @@ FROM rows GROUP BY {key}
 
 EMISSIONS_BY_MODEL_SQL = _emissions_by_sql("vehicle_model")
 EMISSIONS_BY_MAKE_SQL = _emissions_by_sql("vehicle_make")
+
+EMISSION_RECORD_HISTORY_SQL = f"""
+WITH {_EVENTS_CTE},
+n AS (SELECT *, lead(request_id) OVER w AS ended_by, lead(is_write) OVER w AS next_write
+      FROM ev WINDOW w AS (PARTITION BY customer_name ORDER BY request_id))
+SELECT request_id, customer_name, CAST(json_extract_string(a, '$.carbon_g') AS BIGINT) AS carbon_g,
+       json_extract_string(a, '$.vehicle_model_id') AS vehicle_model_id, ended_by,
+       CASE WHEN ended_by IS NULL THEN 'current' WHEN next_write THEN 'replaced' ELSE 'deleted' END AS state
+FROM n WHERE is_write
+"""
+
+EMISSION_FACTOR_DRIFT_SQL = f"""
+WITH a AS (SELECT json_extract(body, '$.data.attributes') AS a,
+                  CAST(date_trunc('month', received_at) AS DATE) AS month
+           FROM estimate_responses WHERE status = 201 AND json_valid(body)),
+v AS (SELECT json_extract_string(a, '$.vehicle_model_id') AS vehicle_model_id, month,
+             CAST(json_extract_string(a, '$.carbon_g') AS DOUBLE) AS g,
+             CAST(json_extract_string(a, '$.distance_value') AS DOUBLE)
+             * CASE json_extract_string(a, '$.distance_unit') WHEN 'km' THEN 1 WHEN 'mi' THEN {KM_PER_MILE} END AS km
+      FROM a),
+m AS (SELECT vehicle_model_id, month, count(*) AS n, sum(g) / sum(km) AS g_per_km
+      FROM v WHERE vehicle_model_id IS NOT NULL AND g IS NOT NULL AND km > 0 GROUP BY ALL)
+SELECT *, lag(month) OVER w AS previous_month,
+       CASE WHEN lag(g_per_km) OVER w <> 0 THEN g_per_km / lag(g_per_km) OVER w END AS change_ratio
+FROM m WINDOW w AS (PARTITION BY vehicle_model_id ORDER BY month)
+"""

@@ -392,6 +392,39 @@ def run_block_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return block_means(_returns(spark, data_dir))
 
 
+# --------------------------------------------------------------------------
+# Drawdowns
+# --------------------------------------------------------------------------
+
+def index_drawdowns(returns: DataFrame) -> DataFrame:
+    """Every fall of an index below its highest close so far.
+
+    A drawdown begins with a close below the peak and ends with the first later
+    close at or above it.  ``peak_date`` is the last date at the peak,
+    ``trough_date`` the first date of the lowest close, ``recovery_date`` the
+    date of the close that ends it (null if the series stops first), and
+    ``depth_pct`` the lowest close against the peak (null for a peak of 0).
+    """
+    days = Window.partitionBy("symbol").orderBy("trade_date")
+    so_far = days.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    peaks = returns.select("symbol", "trade_date", "close", F.max("close").over(so_far).alias("peak"),
+                           F.lead("trade_date").over(days).alias("next_date"))
+    at_peak = F.when(F.col("close") == F.col("peak"), F.col("trade_date"))
+    # between two dates at a peak lies one unbroken fall, if any
+    falls = (peaks.withColumn("peak_date", F.last(at_peak, ignorenulls=True).over(so_far))
+             .filter(F.col("close") < F.col("peak")).groupBy("symbol", "peak_date", "peak")
+             .agg(F.min("close").alias("low"), F.min(F.struct("close", "trade_date")).alias("trough"),
+                  F.max(F.struct("trade_date", "next_date")).alias("end")))
+    return falls.select("symbol", "peak_date", F.col("trough.trade_date").alias("trough_date"),
+                        F.col("end.next_date").alias("recovery_date"),
+                        F.when(F.col("peak") != 0, 100 * (F.col("low") / F.col("peak") - 1)).alias("depth_pct"))
+
+
+def run_index_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Falls of each index below its previous high, with their depth and recovery."""
+    return index_drawdowns(_returns(spark, data_dir))
+
+
 # --------------------------------------------------------------------------
 # SQL statements of the same results, over a table named prices
 # --------------------------------------------------------------------------
@@ -509,3 +542,16 @@ SELECT sp.symbol, CAST(sp.block_size AS INTEGER) AS block_size, sp.n_blocks, sp.
        sp.sd_of_means, sg.sigma / sqrt(sp.block_size) AS expected_sd
 FROM sp JOIN sg USING (symbol)
 """)
+
+INDEX_DRAWDOWNS_SQL = _with_returns("""
+, p AS (SELECT symbol, trade_date, close, max(close) OVER w AS peak,
+               count(*) OVER w AS i FROM r WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)),
+tops AS (SELECT symbol, trade_date AS peak_date, peak, i,
+                lead(i) OVER (PARTITION BY symbol ORDER BY trade_date) AS next_i,
+                lead(trade_date) OVER (PARTITION BY symbol ORDER BY trade_date) AS recovery_date
+         FROM p WHERE close = peak)
+SELECT t.symbol, t.peak_date, arg_min(p.trade_date, (p.close, p.trade_date)) AS trough_date, t.recovery_date,
+       CASE WHEN t.peak <> 0 THEN 100 * (min(p.close) / t.peak - 1) END AS depth_pct
+FROM tops t JOIN p ON p.symbol = t.symbol AND p.i > t.i AND (t.next_i IS NULL OR p.i < t.next_i)
+GROUP BY t.symbol, t.peak_date, t.recovery_date, t.peak
+""")
