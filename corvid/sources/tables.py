@@ -70,6 +70,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "vehicle_api": _schema(
         ("endpoint", S), ("make_id", S), ("fetched_at", TS), ("status", I),
         ("body", S)),
+    "network_weights": _schema(("tensor", S), ("unit", L), ("values", T.ArrayType(D))),
 }
 
 
