@@ -4,7 +4,7 @@ features, and three MLlib classifiers.
 Every fitted stage (label codes, vocabulary, principal components, scaler
 and classifiers) is fitted on the training split only and kept as a
 ``PipelineModel``, so new dishes are scored with exactly the transformation
-the models were trained on.  Labels come from the same ingredient text the
+the models were trained on, also after saving and loading them.  Labels come from the same ingredient text the
 text features are built from, so accuracy here says little about real
 detection.
 """
@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (LinearSVC, LogisticRegression, RandomForestClassificationModel,
                                        RandomForestClassifier)
-from pyspark.ml.feature import (CountVectorizer, ElementwiseProduct, PCA, SQLTransformer, StandardScaler,
+from pyspark.ml.feature import (CountVectorizer, ElementwiseProduct, IndexToString, SQLTransformer, StandardScaler,
                                 StringIndexer, VectorAssembler)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
@@ -25,7 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.functions.images import glcm_udf, grayscale_udf, pad_square_udf, texture_udf
+from corvid.functions.stages import FunctionStage, Projection
+from corvid.operators.components import principal_components
 from corvid.operators.relational import spread_rows
+from corvid.session import cut_lineage, scratch_path
 from corvid.sources.tables import read_table
 
 #: The twelve allergen terms matched in ingredient text.
@@ -139,16 +143,10 @@ def fit_text_features(train: DataFrame, k: int = 15) -> PipelineModel:
     """
     cv = CountVectorizer(inputCol="tokens", outputCol="__counts", minDF=1.0,
                          vocabSize=1 << 24).fit(train)
-    k = min(k, len(cv.vocabulary))
-    counted = cv.transform(train)
-    pca = PCA(k=k, inputCol="__counts", outputCol="__proj").fit(counted)
-    pc = pca.pc.toArray()
-    signs = [1.0 if pc[abs(pc[:, j]).argmax(), j] >= 0 else -1.0 for j in range(k)]
-    flip = ElementwiseProduct(scalingVec=Vectors.dense(signs), inputCol="__proj",
-                              outputCol="__signed")
-    centre = StandardScaler(withMean=True, withStd=False, inputCol="__signed",
-                            outputCol="pca").fit(flip.transform(pca.transform(counted)))
-    return PipelineModel(stages=[cv, pca, flip, centre])
+    counts = F.unwrap_udt("__counts")
+    rows = cut_lineage(cv.transform(train).select(counts["indices"].alias("indices"), counts["values"].alias("values")))
+    mean, components = principal_components(rows, len(cv.vocabulary), k)
+    return PipelineModel(stages=[cv, Projection("__counts", "pca", components, mean @ components)])
 
 
 def fit_dish_text(dishes: DataFrame, k: int = 15) -> PipelineModel:
@@ -243,13 +241,17 @@ MODELS = ["linear_svc", "random_forest", "logistic"]
 ROWS_PER_PARTITION = 10_000
 
 
+def _labelled_photos(dishes: DataFrame) -> DataFrame:
+    return keyword_label(dishes).filter(
+        F.col("allergens").isNotNull() & F.col("split").isin(SPLITS)
+        & F.col("photo").isNotNull() & F.col("photo.data").isNotNull())
+
+
 def model_table(dishes: DataFrame) -> DataFrame:
     """Dishes with a label, a photo and a train or test split, with label
     codes (fitted on train), tokens and texture features.  The texture
     features are the costly part, so the result is cached."""
-    labelled = keyword_label(dishes)
-    kept = labelled.filter(F.col("allergens").isNotNull() & F.col("split").isin(SPLITS)
-                           & F.col("photo").isNotNull() & F.col("photo.data").isNotNull())
+    kept = _labelled_photos(dishes)
     coded = encode_labels(kept)
     tex = texture_features(kept)
     return tokenize(coded.join(tex, "filename")).drop("photo").cache()
@@ -387,12 +389,11 @@ def confusion_matrix(preds: DataFrame) -> DataFrame:
 def allergen_classifier(dishes: DataFrame, model_dir: str | None = None) -> DataFrame:
     """The whole job: labels, features, three classifiers fitted on train,
     and their accuracy and recalls per split.  With ``model_dir`` the fitted
-    pipelines are saved there for scoring new dishes."""
+    classifiers are saved there for naming the class of new dishes."""
     table = model_table(dishes)
     models = fit_allergen_models(table, fit_dish_text(dishes))
     if model_dir:
-        for name, model in models.items():
-            model.write().overwrite().save(f"{model_dir.rstrip('/')}/{name}")
+        save_classifiers(models, dishes, model_dir)
     return classifier_metrics(all_predictions(table, models))
 
 
@@ -405,3 +406,45 @@ def run_allergen_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFra
     dishes = read_table(spark, data_dir, "dishes")
     table = model_table(dishes)
     return confusion_matrix(all_predictions(table, fit_allergen_models(table, fit_dish_text(dishes))))
+
+
+# --------------------------------------------------------------------------
+# Saved classifiers for new dishes
+# --------------------------------------------------------------------------
+
+def dish_features(dishes: DataFrame) -> DataFrame:
+    """Tokens and texture of raw dishes with a photo, for a saved classifier.
+    Missing ingredients count as empty text.  Dishes that have gone through this
+    step pass unchanged, so several classifiers can share it."""
+    if "__tex" in dishes.columns:
+        return dishes
+    usable = F.col("photo").isNotNull() & F.col("photo.data").isNotNull() & (F.col("photo.width") > 0)
+    rows = tokenize(dishes.filter(usable).withColumn("ingredients", F.coalesce("ingredients", F.lit(""))))
+    return spread_rows(rows, "filename").withColumn("__tex", array_to_vector(texture_udf("photo")))
+
+
+def save_classifiers(models: dict[str, PipelineModel], dishes: DataFrame, model_dir: str) -> None:
+    """Saves each model of :func:`fit_allergen_models` in a folder of its own,
+    complete with the steps that turn a raw dish into features and the predicted
+    code into the name of a class.  ``dishes`` are those it was fitted on."""
+    labels = fit_label_codes(_labelled_photos(dishes).filter("split = 'train'")).labels
+    name = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
+    for model, fitted in models.items():
+        complete = PipelineModel(stages=[FunctionStage(dish_features), fitted, name])
+        complete.write().save(f"{model_dir.rstrip('/')}/{model}")
+
+
+def score_dishes(dishes: DataFrame, model_dir: str, names: Sequence[str] = MODELS) -> DataFrame:
+    """Names the class of every dish with a photo by each saved classifier.
+    Needs ``filename``, ``ingredients`` and ``photo`` only."""
+    ready = cut_lineage(dish_features(dishes.select("filename", "ingredients", "photo")).drop("photo"))
+    parts = [PipelineModel.load(f"{model_dir.rstrip('/')}/{name}").transform(ready)
+             .select(F.lit(name).alias("model"), "filename", "predicted") for name in names]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def run_score_new_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trains and saves the three classifiers, loads them again and names the class of every dish."""
+    dishes, model_dir = read_table(spark, data_dir, "dishes"), scratch_path(spark, "allergen-models")
+    save_classifiers(fit_allergen_models(model_table(dishes), fit_dish_text(dishes)), dishes, model_dir)
+    return score_dishes(dishes, model_dir)
