@@ -13,9 +13,10 @@ behind one more letter, is one byte longer, so walking backwards through the
 transform finds the places with common prefixes of 16, 17, 18 ... bytes in turn.
 At 200 the walk stops: what it has not reached by then is repeated.
 
-An anchor with so many different pieces that no block holds them, such as the
-edge of a passage that many documents quote, is compared by the hashes of its
-single windows instead, which spreads over all tasks.
+An anchor with many different pieces, such as the edge of a passage that many
+documents quote, would fill a block of its own and more as the corpus grows.  It
+is compared by the hashes of its single windows instead, which spreads over all
+tasks.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ WINDOW, ANCHOR = 200, 32
 
 #: Bytes of pieces in a block, and different pieces of one anchor that may go
 #: into a block together.
-BLOCK, CROWD = 1 << 19, 1000
+BLOCK, CROWD = 1 << 19, 16
 
 #: Common prefixes shorter than this are read off the suffixes directly.
 READ_OFF = 16
@@ -239,8 +240,9 @@ def _search_windows(crowded: DataFrame) -> DataFrame:
 
     windows = crowded.select(*_PIECE, "copies", "content").mapInArrow(
         single, "anchor long, piece long, copies long, start int, window long")
-    again = windows.groupBy("anchor", "window").agg(F.sum("copies").alias("n")).filter("n > 1")
-    return (windows.join(again, ["anchor", "window"], "left_semi").groupBy(*_PIECE)
+    again = stored(windows.groupBy("anchor", "window").agg(F.sum("copies").alias("n"), F.count("*").alias("pieces"))
+                   .filter("n > 1").drop("n"), "repeated-windows")
+    return (_joined(windows.drop("copies"), again, ["anchor", "window"], "pieces").groupBy(*_PIECE)
             .agg(F.flatten(F.collect_list(F.array(F.col("start"), F.col("start") + 1))).alias("runs")))
 
 
@@ -251,16 +253,16 @@ def _search_windows(crowded: DataFrame) -> DataFrame:
 def _repeated_runs(texts: DataFrame) -> DataFrame:
     """``runs`` of repeated windows for each distinct text that has any, as a
     flat list of first window and the one after the last."""
-    found = _pieces(texts)
-    again = found.groupBy("anchor").count().filter("count > 1").select("anchor")
-    members = stored(found.join(again, "anchor", "left_semi")
+    found = stored(_pieces(texts), "all-pieces")
+    again = stored(found.groupBy("anchor").count().filter("count > 1"), "repeated-anchors")
+    members = stored(_joined(found, again, ["anchor"], "count")
                      .groupBy(*_TEXT, "start", "windows", *_PIECE).agg(F.count("*").alias("copies")), "text-pieces")
     distinct = members.groupBy(*_PIECE).agg(
         F.sum("copies").alias("copies"), F.count("*").alias("texts"),
         F.min(F.struct(*_TEXT, "start", "windows")).alias("home"))
     pieces = stored(distinct.select(*_PIECE, "copies", "texts", "home.*"), "distinct-pieces")
-    kinds = pieces.groupBy("anchor").agg(F.count("*").alias("kinds"))
-    pieces = stored(pieces.join(kinds, "anchor"), "counted-pieces")
+    kinds = stored(pieces.groupBy("anchor").agg(F.count("*").alias("kinds")), "anchor-kinds")
+    pieces = stored(_joined(pieces, kinds, ["anchor"], "kinds"), "counted-pieces")
 
     # a piece that differs from all others of its anchor needs its bytes
     wanted = (pieces.filter("kinds > 1").groupBy(*_TEXT)

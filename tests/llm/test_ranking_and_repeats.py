@@ -123,7 +123,7 @@ def repeats(rows):
     return out
 
 
-@pytest.mark.parametrize("crowd", [1000, 2])
+@pytest.mark.parametrize("crowd", [16, 2])
 def test_repeats_match_comparing_all_windows(spark, monkeypatch, crowd):
     monkeypatch.setattr(repeated_text, "CROWD", crowd)
     rng = random.Random(9)
