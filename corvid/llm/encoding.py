@@ -9,6 +9,7 @@ text.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import lru_cache
 from unicodedata import normalize
@@ -136,3 +137,13 @@ def word_encoder(path: str) -> WordEncoder:
     """The encoder of a Python worker, kept from task to task: the vocabulary
     is loaded once and words stay known."""
     return WordEncoder(path)
+
+
+def release_encoder() -> None:
+    """Gives a worker's encoder and its memory back, for steps that encode
+    nothing but may run in a worker that has encoded before."""
+    if word_encoder.cache_info().currsize:
+        word_encoder.cache_clear()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # freed memory stays with the process otherwise
+        if trim:
+            trim(0)

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corvid.llm.encoding import release_encoder
 from corvid.llm.tables import read, stored
 from corvid.llm.words import (WORD_BYTES, SliceHasher, mix, shingle_hashes, text_blocks, word_hashes,
                               word_places)
@@ -165,6 +166,7 @@ def vote_table(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """How many documents of the corpus show each pattern of votes."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_encoder()
         for batch in batches:
             for row, data, bounds in text_blocks(batch.column(1)):
                 words, counts = word_hashes(data, bounds)
@@ -191,16 +193,19 @@ def fit_models(documents: DataFrame, labels: DataFrame,
     for name, own, bad in (("quality", slice(0, 4), 0), ("toxic", slice(4, 5), 1)):
         known = lambda r: 0 if r[name] is None else 1 if r[name] == bad else -1
         rows = [tuple(r["votes"][own]) + (known(r),) * 2 for r in counted]
-        patterns, which = np.unique(np.array(rows, np.int64).reshape(len(rows), -1), axis=0, return_inverse=True)
+        if not rows:
+            heads.append({})
+            continue
+        patterns, which = np.unique(np.array(rows, np.int64), axis=0, return_inverse=True)
         number = np.bincount(which.reshape(-1), [r["count"] for r in counted], minlength=len(patterns))
-        heads.append(dict(zip(map(tuple, patterns.tolist()), estimate(patterns, number).tolist()))
-                     if len(rows) else {})
+        heads.append(dict(zip(map(tuple, patterns.tolist()), estimate(patterns, number).tolist())))
 
     chosen = (labels.filter("doc_id IS NOT NULL").groupBy("doc_id")
               .agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_documents))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_encoder()
         for batch in batches:
             quality, toxic = batch.column(1).to_pylist(), batch.column(2).to_pylist()
             for row, data, bounds in text_blocks(batch.column(0)):
@@ -222,6 +227,7 @@ def fit_models(documents: DataFrame, labels: DataFrame,
     n, junk, abuse = sample.agg(F.count("*"), F.sum("junk"), F.sum("abuse")).first()
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_encoder()
         sums = np.zeros((3, FEATURES))
         for batch in batches:
             feature = batch.column(2).flatten().to_numpy()
@@ -245,7 +251,8 @@ def fit_models(documents: DataFrame, labels: DataFrame,
         kept.append(np.array(sorted(r["feature"] for r in telling.collect()), np.int64))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        targets, found, rows = [np.zeros((2, 0))], [[np.zeros((2, 0), np.int64)] for _ in kept], 0
+        release_encoder()
+        targets, found, rows = [np.zeros((2, 0))], [[np.zeros((2, 0), np.int32)] for _ in kept], 0
         wanted = np.zeros((len(kept), FEATURES), bool)
         for mask, names in zip(wanted, kept):
             mask[names] = True
@@ -254,11 +261,12 @@ def fit_models(documents: DataFrame, labels: DataFrame,
             row = rows + np.repeat(np.arange(len(batch)), np.diff(batch.column(2).offsets.to_numpy()))
             for mask, parts in zip(wanted, found):
                 used = mask[feature]
-                parts.append(np.stack([feature[used], row[used]]))
+                parts.append(np.stack([feature[used], row[used]]).astype(np.int32))
             targets.append(np.stack([batch.column(i).to_numpy() for i in (0, 1)]))
             rows += len(batch)
         for model, (target, parts, names) in enumerate(zip(np.concatenate(targets, axis=1), found, kept)):
             feature, row = np.concatenate(parts, axis=1)
+            parts.clear()
             scorer = fit_scorer(feature, row, target)
             yield pa.record_batch([pa.array([model]), pa.array([scorer.bias]),
                                    pa.array([names.tolist()], pa.list_(pa.int64())),
@@ -281,6 +289,7 @@ def score_documents(documents: DataFrame, models: tuple[Scorer, Scorer]) -> Data
     never rejected."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_encoder()
         for batch in batches:
             for row, data, bounds in text_blocks(batch.column(1)):
                 n = len(bounds) - 1
@@ -308,6 +317,7 @@ def drop_rejected(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def accepted(texts: pd.Series) -> pd.Series:
+        release_encoder()
         out = []
         for _, data, bounds in text_blocks(pa.array(texts, pa.string(), from_pandas=True)):
             feature, owner, _ = features(data, bounds)

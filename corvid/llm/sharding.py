@@ -72,6 +72,6 @@ def write_shards(documents: DataFrame, path: str, shards: tuple[str, ...] = SHAR
 
 def shard_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the whole corpus as shards and lists every document's place."""
-    path = scratch_path(spark, "shards")
-    write_shards(read(spark, data_dir, "documents"), path)
-    return spark.read.parquet(path).select("doc_id", "slot", "shard")
+    path, documents = scratch_path(spark, "shards"), read(spark, data_dir, "documents")
+    write_shards(documents, path)
+    return spark.read.schema(assign_shards(documents).schema).parquet(path).select("doc_id", "slot", "shard")

@@ -10,8 +10,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from corvid.llm import (decontamination, embedding_duplicates, license_scan, near_duplicates, packing,
-                        personal_data, quality, sharding, token_files, url_filter)
+import corpus_pipeline
+from corvid.llm import (centroids, decontamination, embedding_duplicates, lexical_search, license_scan,
+                        near_duplicates, packing, personal_data, quality, repeated_text, sharding, token_files,
+                        url_filter)
 
 SCHEMA = "doc_id long, text string, pos string, n_chars long"
 PASSAGE = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu"
@@ -183,6 +185,20 @@ def test_classifier_on_held_out_labels(spark, sf01):
     assert right / len(rows) > 0.9
 
 
+REPORTS = [decontamination.contamination_report, near_duplicates.near_duplicate_report, license_scan.license_report,
+           sharding.shard_corpus, embedding_duplicates.embedding_report, url_filter.url_report, packing.pack_corpus,
+           personal_data.personal_data_report, token_files.corpus_token_files, quality.quality_report,
+           lexical_search.search_report, centroids.cluster_report, repeated_text.repeat_report, corpus_pipeline.run]
+
+
+def test_reports_on_empty_tables(spark, sf001, scratch):
+    for table in ("documents", "labels", "benchmark", "embeddings", "pages"):
+        spark.read.parquet(f"{sf001}/{table}.parquet").limit(0).write.parquet(f"{scratch}/{table}.parquet")
+    for report in REPORTS:
+        found = report(spark, scratch)
+        assert found.columns and found.count() == 0, report
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     items = spark.createDataFrame([], "item_id long, text string")
