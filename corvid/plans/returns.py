@@ -202,8 +202,11 @@ def histogram(df: DataFrame, value: str, keys: Sequence[str], bins: int = 30) ->
     idx = F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1))
     # one stats row per group: broadcast after a bounded count, else a
     # shuffle join on the group keys
-    stats_b = bounded_broadcast(stats) if keys else stats
-    binned = (vals.join(stats_b, list(keys)).withColumn("__b", idx)
+    # without keys both sides get a constant one, as stats is a single row
+    keys, given = list(keys) or ["__all"], keys
+    if not given:
+        vals, stats = vals.withColumn("__all", F.lit(0)), stats.withColumn("__all", F.lit(0))
+    binned = (vals.join(bounded_broadcast(stats), keys).withColumn("__b", idx)
               .withColumn("__b", F.when(F.col(value) < edge(F.col("__b")), F.col("__b") - 1)
                           .otherwise(F.col("__b")))
               .withColumn("__b", F.when((F.col(value) >= edge(F.col("__b") + 1))
@@ -214,7 +217,7 @@ def histogram(df: DataFrame, value: str, keys: Sequence[str], bins: int = 30) ->
                         F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("__b"))
     out = grid.join(binned, [*keys, "__b"], "left")
     return out.select(
-        *keys, F.col("__b").alias("bin"), edge(F.col("__b")).alias("lo"),
+        *given, F.col("__b").alias("bin"), edge(F.col("__b")).alias("lo"),
         edge(F.col("__b") + 1).alias("hi"),
         F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
         (F.coalesce("count", F.lit(0)) / (F.col("__n") * F.col("__w"))).alias("density"))

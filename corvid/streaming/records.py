@@ -12,16 +12,14 @@ two streams:
 * delete requests become tombstone events;
 * responses whose body is not valid JSON are routed to a quarantine table.
 
-Each micro-batch folds its events into a per-customer state table that
-holds the latest applied event (a record or a tombstone), ordered by
-``(request_id, attempt)``.  The state is split into hash buckets of the
-customer key; a batch writes a new version of only the buckets its events
-touch (each the previous version of that bucket merged with the batch's
-latest event per customer), and readers take the newest version of every
-bucket.  Applying an event twice never changes the result, repeated request
-rows included, and a batch replayed after a restart rewrites its own
-version.  Work per batch is proportional to the batch and the customers of
-the buckets it touches, never to the history of requests.
+Each micro-batch writes one small change file set: the latest event (a record or
+a tombstone) of every customer it touches, ordered by ``(request_id, attempt)``.
+Readers merge the changes since the last snapshot with that snapshot and keep
+each customer's latest event.  Every so many batches the changes are folded into
+a new snapshot, so the bytes written follow the batches, not the table, and a
+reader never merges more than that many change sets.  Applying an event twice
+never changes the result, repeated request rows included, and a batch replayed
+after a restart rewrites its own files.
 """
 
 from __future__ import annotations
@@ -57,14 +55,12 @@ def _fs(spark: SparkSession, path: str):
     return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-#: Hash buckets of the customer key in the state table.
-STATE_BUCKETS = 256
+#: Batches whose changes are folded into a new snapshot together.
+COMPACT_EVERY = 50
 
 
-def _versions(spark: SparkSession, state_dir: str, before: int | None = None,
-              prefix: str = "v=") -> list[int]:
-    """Complete versions named ``<prefix><id>``, oldest first (older than
-    ``before`` if given)."""
+def _versions(spark: SparkSession, state_dir: str, prefix: str) -> list[int]:
+    """Complete folders named ``<prefix><batch>``, oldest first."""
     jvm, hpath, fs = _fs(spark, state_dir)
     if not fs.exists(hpath):
         return []
@@ -73,47 +69,20 @@ def _versions(spark: SparkSession, state_dir: str, before: int | None = None,
         name = st.getPath().getName()
         if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(
                 st.getPath(), "_SUCCESS")):
-            version = int(name[len(prefix):])
-            if before is None or version < before:
-                done.append(version)
+            done.append(int(name[len(prefix):]))
     return sorted(done)
 
 
-def _bucket_folders(spark: SparkSession, folder: str) -> dict[int, str]:
-    _, vpath, fs = _fs(spark, folder)
-    out = {}
-    for st in fs.listStatus(vpath):
-        name = st.getPath().getName()
-        if name.startswith("bucket="):
-            out[int(name[len("bucket="):])] = os.path.join(folder, name)
-    return out
-
-
-def _bucket_paths(spark: SparkSession, state_dir: str, before: int | None = None,
-                  buckets: set[int] | None = None) -> list[str]:
-    """For every bucket (or the given ones), the folder of its newest version.
-
-    Reading starts from the newest compacted snapshot (``full=<id>``) that is
-    usable, so versions it covers are not listed again."""
-    newest: dict[int, str] = {}
-    fulls = [f for f in _versions(spark, state_dir, prefix="full=")
-             if before is None or f < before]
-    start = -1
-    if fulls:
-        start = fulls[-1]
-        newest.update(_bucket_folders(spark, os.path.join(state_dir, f"full={start}")))
-    for version in _versions(spark, state_dir, before):
-        if version > start:
-            newest.update(_bucket_folders(spark, os.path.join(state_dir, f"v={version}")))
-    return [newest[b] for b in sorted(newest) if buckets is None or b in buckets]
-
-
-def _read_state(spark: SparkSession, root: str, before: int | None = None,
-                buckets: set[int] | None = None) -> DataFrame:
-    paths = _bucket_paths(spark, _paths(root)["state"], before, buckets)
+def _read_state(spark: SparkSession, root: str) -> DataFrame:
+    """The latest event of every customer: the newest snapshot ``full=<batch>``
+    merged with the changes ``v=<batch>`` of later batches."""
+    state_dir = _paths(root)["state"]
+    full = _versions(spark, state_dir, "full=")[-1:]
+    changes = [v for v in _versions(spark, state_dir, "v=") if not full or v > full[0]]
+    paths = [f"{state_dir}/full={v}" for v in full] + [f"{state_dir}/v={v}" for v in changes]
     if not paths:
         return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.schema(STATE_SCHEMA).parquet(*paths)
+    return _latest_per_customer(spark.read.schema(STATE_SCHEMA).parquet(*paths))
 
 
 def read_records(spark: SparkSession, root: str) -> DataFrame:
@@ -121,21 +90,17 @@ def read_records(spark: SparkSession, root: str) -> DataFrame:
     return _read_state(spark, root).filter(F.col("is_write")).select(*RECORD_COLUMNS)
 
 
-def compact_record_state(spark: SparkSession, root: str, buckets: int = STATE_BUCKETS) -> str | None:
-    """Writes every bucket's newest version as one snapshot ``full=<id>``,
-    where ``id`` is the newest batch it covers; later reads start there and
-    skip the versions it covers.  Run it between stream runs (or while the
-    stream is stopped); older version folders are left in place."""
+def compact_record_state(spark: SparkSession, root: str) -> str | None:
+    """Folds all changes into one snapshot ``full=<batch>``, named after the
+    newest batch it covers, and returns its path.  The stream does this by
+    itself; folders that a snapshot covers are left in place."""
     state_dir = _paths(root)["state"]
-    versions = _versions(spark, state_dir)
+    versions = _versions(spark, state_dir, "v=")
     if not versions:
         return None
-    target = os.path.join(state_dir, f"full={versions[-1]}")
-    if versions[-1] in _versions(spark, state_dir, prefix="full="):
-        return target
-    state = _read_state(spark, root)
-    (state.withColumn("bucket", F.pmod(F.xxhash64("customer_name"), F.lit(buckets)))
-     .repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(target))
+    target = f"{state_dir}/full={versions[-1]}"
+    if versions[-1] not in _versions(spark, state_dir, "full="):
+        _read_state(spark, root).write.mode("overwrite").parquet(target)
     return target
 
 
@@ -211,10 +176,10 @@ def start_record_stream(spark: SparkSession, requests_src: str, responses_src: s
                         max_files: int | None = None,
                         globs: tuple[str | None, str | None] = (None, None),
                         max_delay: str | None = None,
-                        buckets: int = STATE_BUCKETS) -> StreamingQuery:
+                        compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Starts the record maintenance stream; see the module notes.
     ``globs`` optionally filters the file names of the two landing folders;
-    ``buckets`` must stay the same for one state folder."""
+    ``compact_every`` is the number of batches between two snapshots."""
     p = _paths(root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -225,17 +190,10 @@ def start_record_stream(spark: SparkSession, requests_src: str, responses_src: s
              .write.mode("overwrite").parquet(os.path.join(p["quarantine"], f"batch={batch_id}")))
             events = (batch.filter(F.col("kind") == "event")
                       .select("customer_name", "request_id", "attempt", "is_write", "record.*"))
-            bucket = F.pmod(F.xxhash64("customer_name"), F.lit(buckets))
-            # at most ``buckets`` small values reach the driver
-            touched = {r[0] for r in events.select(bucket).distinct().collect()}
-            target = os.path.join(p["state"], f"v={batch_id}")
-            if touched:
-                previous = _read_state(spark, root, before=batch_id, buckets=touched)
-                state = _latest_per_customer(previous.unionByName(events))
-                (state.withColumn("bucket", bucket).repartition("bucket")
-                 .write.mode("overwrite").partitionBy("bucket").parquet(target))
-            else:
-                spark.createDataFrame([], STATE_SCHEMA).write.mode("overwrite").parquet(target)
+            (_latest_per_customer(events).write.mode("overwrite")
+             .parquet(os.path.join(p["state"], f"v={batch_id}")))
+            if (batch_id + 1) % compact_every == 0:
+                compact_record_state(spark, root)
         finally:
             batch.unpersist()
 

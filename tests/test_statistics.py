@@ -199,3 +199,10 @@ def test_blocks_longer_than_the_series(spark):
     returns = _series(spark, [0, 1, 3, -2, 5, 4, -1])
     got = {r.block_size: (r.n_blocks, r.mean_of_means is None, r.sd_of_means) for r in R.block_means(returns).collect()}
     assert got == {5: (1, False, None), 10: (0, True, None), 30: (0, True, None)}
+
+
+def test_histogram_without_groups(spark):
+    rows = R.histogram(_series(spark, [0, 1, 1, 4, 10]), "pct_return", [], bins=5).orderBy("bin").collect()
+    assert [r["count"] for r in rows] == [3, 0, 1, 0, 1]
+    assert sum(r.density * (r.hi - r.lo) for r in rows) == pytest.approx(1)
+    assert R.histogram(_series(spark, [1]).limit(0), "pct_return", []).filter("count > 0").count() == 0

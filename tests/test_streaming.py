@@ -124,3 +124,24 @@ def test_record_stream_quarantines_bad_bodies_and_replays_harmlessly(spark, scra
     assert len([b for b in batches if b.startswith("v=")]) == 2
     assert [(r.customer_name, r.request_id) for r in SR.read_records(spark, root).collect()] == \
         [("c", 1)]
+
+
+def test_batches_write_their_own_changes_and_fold_them_regularly(spark, sf001, scratch):
+    req = read_table(spark, sf001, "emission_requests")
+    staged = _land(req, os.path.join(scratch, "rq"), 5, "request_id")
+    resp = os.path.join(scratch, "ls")
+    read_table(spark, sf001, "estimate_responses").coalesce(1).write.parquet(resp)
+    landing, root = os.path.join(scratch, "lr"), os.path.join(scratch, "state")
+    os.makedirs(landing)
+    for i in range(5):
+        _move_in(staged[i:i + 1], landing)
+        SR.start_record_stream(spark, landing, resp, root, compact_every=2).awaitTermination()
+    state = os.path.join(root, "state")
+    assert {"full=1", "full=3"} <= set(os.listdir(state))
+    for name in os.listdir(state):
+        changed = spark.read.parquet(f"{state}/{name}")
+        assert changed.count() == changed.select("customer_name").distinct().count()
+        if name.startswith("v="):  # no more than the batch brought
+            assert changed.count() <= req.count() / 5 * 1.5
+    got = rows_of_spark(SR.read_records(spark, root), 9)
+    assert got == rows_of_spark(R.run_record_emission_estimates(spark, sf001), 9)
