@@ -89,63 +89,40 @@ def t_two_sided_p_value(t: np.ndarray, df: np.ndarray) -> np.ndarray:
     return np.where(known, incomplete_beta(df / 2, 0.5, df / (df + np.where(known, t, 0.0) ** 2)), np.nan)
 
 
-def _ks_matrix_power(a: np.ndarray, n: int) -> tuple[np.ndarray, int]:
-    """``a ** n`` with a separate power-of-ten exponent against overflow."""
-    result, exp_r = None, 0
-    base, exp_b = a.copy(), 0
-    while n > 0:
-        if n & 1:
-            if result is None:
-                result, exp_r = base.copy(), exp_b
-            else:
-                result = result @ base
-                exp_r += exp_b
-                peak = np.abs(result).max()
-                if peak > 1e140:
-                    result *= 1e-140
-                    exp_r += 140
-        n >>= 1
-        if n:
-            base = base @ base
-            exp_b *= 2
-            peak = np.abs(base).max()
-            if peak > 1e140:
-                base *= 1e-140
-                exp_b += 140
-    return result, exp_r
-
-
 def ks_cdf_value(n: int, d: float) -> float:
     """P(D_n < d) for the two-sided one-sample Kolmogorov-Smirnov statistic,
-    exact for finite n (Marsaglia, Tsang and Wang, 2003)."""
+    exact for finite n.
+
+    The number of values up to t follows a Poisson process of rate n that has
+    reached n at t = 1.  The statistic stays below d while that number is within
+    n d of n t.  The whole numbers allowed change only where n t +- n d is whole,
+    so the process is followed from one such t to the next: numbers that have
+    become too small drop out, new values arrive, and numbers that are too large
+    drop out.
+    """
     if d <= 0:
         return 0.0
     if d >= 1:
         return 1.0
-    nd = n * d
-    k = int(nd) + 1
-    m = 2 * k - 1
-    h = k - nd
-    idx = np.arange(m)
-    diff = idx[:, None] - idx[None, :] + 1
-    hm = (diff >= 0).astype(float)
-    powers = h ** np.arange(1, m + 1)
-    hm[:, 0] -= powers
-    hm[m - 1, :] -= powers[::-1]
-    if 2 * h - 1 > 0:
-        hm[m - 1, 0] += (2 * h - 1) ** m
-    fact = np.ones_like(hm)
-    pos = diff > 0
-    fact[pos] = [math.factorial(int(g)) for g in diff[pos]]
-    hm = hm / fact
-    q, e = _ks_matrix_power(hm, n)
-    s = q[k - 1, k - 1]
-    for i in range(1, n + 1):
-        s = s * i / n
-        if s < 1e-140:
-            s *= 1e140
-            e -= 140
-    return float(s * 10.0 ** e)
+    band = n * d
+    steps = np.arange(n + 1)
+    changes = np.unique(np.concatenate([steps + band, steps - band, [0, n]]))
+    changes = changes[(changes >= 0) & (changes <= n)]
+    within, first = np.ones(1), 0  # chance of first, first + 1, ... values, the band kept so far
+    for start, end in zip(changes[:-1], changes[1:]):
+        if end - start < 1e-12 * n:
+            continue  # one change, told apart by rounding
+        middle = (start + end) / 2
+        low, high = max(math.ceil(middle - band), 0), min(math.floor(middle + band), n)
+        within, first = within[max(low - first, 0):], max(low, first)
+        if high < first or not len(within):
+            return 0.0
+        arriving = np.exp(np.cumsum(np.log(np.append(1.0, (end - start) / np.arange(1, high - first + 1)))) - (end - start))
+        within = np.convolve(within, arriving)[:high - first + 1]
+    if first + len(within) <= n:
+        return 0.0
+    reached = math.exp(n * math.log(n) - n - math.lgamma(n + 1))
+    return float(within[n - first] / reached)
 
 
 def ks_p_value(n: int, d: float) -> float:
