@@ -6,8 +6,10 @@ votes for the diagonal ``p - q``, the place where the template would start.
 
 * A short name counts where all of its pairs vote for one diagonal, that is,
   where its words stand one after another.
-* A notice may have words put in or left out: neighbouring diagonals are
-  merged, and it counts where enough of its pairs are found.
+* A notice may have words put in or left out: diagonals close to each other are
+  merged, and it counts where enough of its pairs are found.  Each of its places
+  counts once, however often its words are repeated, and only near the place
+  where it belongs.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.llm.tables import read
@@ -48,9 +50,9 @@ NOTICES = {
     "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
 }
 
-#: Share of a notice's pairs that must be found, and how far apart the
-#: diagonals of one occurrence may lie.
-COVERAGE, SHIFT = 0.6, 3
+#: Share of a notice's pairs that must be found, and how many words more or fewer
+#: than in the template may stand between them.
+COVERAGE, DRIFT = 0.6, 8
 
 _MARK = 0  # looked up once for every document, so that all are in the result
 
@@ -111,21 +113,18 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     largest share of a template's pairs that was found.
     """
     templates = F.broadcast(template_pairs(documents.sparkSession))  # a constant of the module
-    votes = (word_pairs(documents)
+    diagonal = (F.col("at") - 1 - F.col("place")).cast("long")
+    # bands of twice the drift, each half over the next: diagonals no further
+    # apart than the drift share one
+    band = F.floor(diagonal / DRIFT)
+    spans = (word_pairs(documents)
              .select("doc_id", "version", F.posexplode_outer("pairs").alias("at", "pair"))
              .join(templates, "pair")
-             .groupBy("doc_id", "version", "template", "label", "kind", "n_pairs",
-                      (F.col("at") - 1 - F.col("place")).alias("diagonal"))
-             .agg(F.count("*").alias("votes")))
-    order = Window.partitionBy("doc_id", "version", "template").orderBy("diagonal")
-    apart = F.col("diagonal") - F.lag("diagonal").over(order) > F.when(
-        F.col("kind") == "notice", F.lit(SHIFT)).otherwise(F.lit(0))
-    spans = (votes.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
-             .withColumn("span", F.sum("apart").over(order))
-             .groupBy("doc_id", "version", "template", "label", "kind", "n_pairs", "span")
-             .agg(F.min("diagonal").alias("start"), F.sum("votes").alias("votes")))
-    share = F.least(F.lit(1.0), F.col("votes") / F.col("n_pairs"))
-    found = (spans.withColumn("share", share)
+             .withColumn("start", F.explode(F.when(F.col("kind") == "notice", F.array(band - 1, band))
+                                            .otherwise(F.array(diagonal))))
+             .groupBy("doc_id", "version", "template", "label", "kind", "n_pairs", "start")
+             .agg(F.size(F.collect_set("place")).alias("votes")))
+    found = (spans.withColumn("share", F.col("votes") / F.col("n_pairs"))
              .withColumn("found", (F.col("kind") != "mark") & (F.col("share") >= F.when(
                  F.col("kind") == "notice", F.lit(COVERAGE)).otherwise(F.lit(1.0)))))
     base = F.col("found") & (F.col("kind") == "base")

@@ -102,6 +102,31 @@ def test_license_names_and_places(docs):
     assert got[4].n_base == 0 and got[4].first_word is None
 
 
+def test_license_names_match_a_plain_search(spark):
+    rng = random.Random(7)
+    parts = "gnu general public license apache mit cc by x".split()
+    texts = [" ".join(rng.choices(parts, k=rng.choice([1, 4, 60]))) for _ in range(200)]
+    found = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    got = {r.doc_id: r for r in found.collect()}
+    for i, text in enumerate(texts):
+        w = text.split()
+        places = [(at, label) for name, label in license_scan.NAMES.items() for at in range(len(w))
+                  if w[at:at + len(name.split())] == name.split()]
+        starts = [at for at, _ in places]
+        assert (got[i].n_base, got[i].first_word, got[i].last_word, got[i].base_labels) == (
+            len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({p[1] for p in places})))
+
+
+def test_license_notices_need_their_own_words_in_place(spark):
+    notice = next(t for t, label in license_scan.NOTICES.items() if label == "bsd")
+    w = notice.split()
+    edited = w[:6] + ["altered"] + w[7:14] + ["and", "so", "on"] + w[14:]
+    texts = ["redistribution and " * 15, "free of charge " * 12, "x " * 40 + notice, " ".join(edited),
+             " ".join(w[i] + " filler" * 12 for i in range(len(w))), " ".join(reversed(w))]
+    found = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.labels for r in found.orderBy("doc_id").collect()] == ["", "", "bsd", "bsd", "", ""]
+
+
 def test_lookup_table_is_even_and_stable(docs):
     table, fewer = sharding.lookup_table(), sharding.lookup_table(sharding.SHARDS[:-1])
     counts = Counter(table)
