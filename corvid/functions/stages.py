@@ -13,6 +13,7 @@ from importlib import import_module
 import numpy as np
 import pandas as pd
 from pyspark.ml import Transformer
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
@@ -127,3 +128,46 @@ class Projection(Transformer, MLWritable, MLReadable):
     @classmethod
     def read(cls) -> MLReader:
         return _ProjectionReader()
+
+
+class _VoteWriter(MLWriter):
+    def __init__(self, stage: MajorityVote):
+        super().__init__()
+        self.stage = stage
+
+    def saveImpl(self, path: str) -> None:
+        DefaultParamsWriter.saveMetadata(self.stage, path, self.sparkSession)
+        self.stage.forest.write().save(f"{path}/forest")
+
+
+class _VoteReader(MLReader):
+    def load(self, path: str) -> MajorityVote:
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        stage = MajorityVote(RandomForestClassificationModel.load(f"{path}/forest"))
+        stage._resetUid(metadata["uid"])
+        return stage
+
+
+class MajorityVote(Transformer, MLWritable, MLReadable):
+    """Predicts the class that most trees of a two-class forest predict, where the
+    forest itself would average the trees' probabilities.  Each tree's class stays
+    in a column ``__tree<number>``."""
+
+    def __init__(self, forest: RandomForestClassificationModel):
+        super().__init__()
+        self.forest = forest
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        votes = F.lit(0.0)
+        for i, tree in enumerate(self.forest.trees):
+            name = f"__tree{i}"
+            dataset = tree.setPredictionCol(name).setRawPredictionCol("").setProbabilityCol("").transform(dataset)
+            votes = votes + F.col(name)
+        return dataset.withColumn("prediction", (votes > self.forest.getNumTrees / 2).cast("double"))
+
+    def write(self) -> MLWriter:
+        return _VoteWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _VoteReader()

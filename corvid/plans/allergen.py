@@ -16,17 +16,16 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import (LinearSVC, LogisticRegression, RandomForestClassificationModel,
-                                       RandomForestClassifier)
-from pyspark.ml.feature import (CountVectorizer, ElementwiseProduct, IndexToString, SQLTransformer, StandardScaler,
-                                StringIndexer, VectorAssembler)
+from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
+from pyspark.ml.feature import (CountVectorizer, ElementwiseProduct, IndexToString, StandardScaler, StringIndexer,
+                                VectorAssembler)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.functions.images import glcm_udf, grayscale_udf, pad_square_udf, texture_udf
-from corvid.functions.stages import FunctionStage, Projection
+from corvid.functions.stages import FunctionStage, MajorityVote, Projection
 from corvid.operators.components import principal_components
 from corvid.operators.relational import spread_rows
 from corvid.session import cut_lineage, scratch_path
@@ -276,15 +275,6 @@ def _texture_vector(df: DataFrame) -> DataFrame:
     return df.withColumn("__tex", array_to_vector(F.array(*TEXTURE_NAMES)))
 
 
-def majority_vote(forest: RandomForestClassificationModel) -> PipelineModel:
-    """Predicts the class that most trees of a two-class forest predict."""
-    trees = [tree.setPredictionCol(f"__tree{i}").setRawPredictionCol("").setProbabilityCol("")
-             for i, tree in enumerate(forest.trees)]
-    votes = " + ".join(f"__tree{i}" for i in range(len(trees)))
-    return PipelineModel(stages=trees + [SQLTransformer(
-        statement=f"SELECT *, CAST({votes} > {len(trees) / 2} AS DOUBLE) AS prediction FROM __THIS__")])
-
-
 def fit_allergen_models(table: DataFrame, text: PipelineModel, names: Sequence[str] = MODELS,
                         c: float = 0.1, trees: int = 25, depth: int = 3,
                         seed: int = 42) -> dict[str, PipelineModel]:
@@ -312,7 +302,7 @@ def fit_allergen_models(table: DataFrame, text: PipelineModel, names: Sequence[s
     }
     fitted = {name: learners[name].fit(prepared) for name in names}
     if "random_forest" in fitted:
-        fitted["random_forest"] = majority_vote(fitted["random_forest"])
+        fitted["random_forest"] = MajorityVote(fitted["random_forest"])
     prepared.unpersist()
     return {name: PipelineModel(stages=[features, model]) for name, model in fitted.items()}
 
