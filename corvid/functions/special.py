@@ -89,6 +89,32 @@ def t_two_sided_p_value(t: np.ndarray, df: np.ndarray) -> np.ndarray:
     return np.where(known, incomplete_beta(df / 2, 0.5, df / (df + np.where(known, t, 0.0) ** 2)), np.nan)
 
 
+def t_quantile_values(p: float, df: np.ndarray) -> np.ndarray:
+    """Value below which a Student t with ``df`` degrees of freedom falls with
+    probability ``p``; NaN where ``df`` is missing or not positive.
+
+    From 50 degrees on, the expansion around the normal quantile in powers of
+    1/df is exact to about 1e-7.  Below, y = df / (df + t^2) is found by halving,
+    on a log scale, since with few degrees t can be of any size.
+    """
+    df = np.asarray(df, np.float64)
+    known = df > 0
+    v = np.where(known, df, 1.0)
+    z = _STD_NORMAL.inv_cdf(p)
+    result = (z + (z**3 + z) / (4 * v) + (5 * z**5 + 16 * z**3 + 3 * z) / (96 * v**2)
+              + (3 * z**7 + 19 * z**5 + 17 * z**3 - 15 * z) / (384 * v**3))
+    few = v < 50
+    if few.any():
+        half = v[few] / 2
+        low, high = np.full(half.shape, -690.0), np.zeros(half.shape)
+        for _ in range(60):
+            middle = (low + high) / 2
+            below = incomplete_beta(half, 0.5, np.exp(middle)) < 2 * min(p, 1 - p)
+            low, high = np.where(below, middle, low), np.where(below, high, middle)
+        result[few] = math.copysign(1.0, p - 0.5) * np.sqrt(v[few] * np.expm1(-(low + high) / 2))
+    return np.where(known, result, np.nan)
+
+
 def ks_cdf_value(n: int, d: float) -> float:
     """P(D_n < d) for the two-sided one-sample Kolmogorov-Smirnov statistic,
     exact for finite n.
@@ -144,13 +170,14 @@ def t_log_likelihood_value(x: np.ndarray, df: float, loc: float, scale: float) -
 
 def _loc_scale_given_df(x, df, loc, scale, tol=1e-14, max_iter=2000):
     """EM steps for location and scale with the degrees of freedom fixed;
-    each step raises the likelihood."""
-    n = len(x)
+    each step raises the likelihood.  Dividing by the sum of the weights, which
+    is the number of values at the maximum, takes far fewer steps than dividing
+    by that number (parameter-expanded EM)."""
     for _ in range(max_iter):
         z2 = ((x - loc) / scale) ** 2
         w = (df + 1) / (df + z2)
         new_loc = float(np.sum(w * x) / np.sum(w))
-        new_scale = math.sqrt(float(np.sum(w * (x - new_loc) ** 2)) / n)
+        new_scale = math.sqrt(float(np.sum(w * (x - new_loc) ** 2) / np.sum(w)))
         done = (abs(new_loc - loc) <= tol * (abs(loc) + scale)
                 and abs(new_scale - scale) <= tol * scale)
         loc, scale = new_loc, new_scale
@@ -160,12 +187,13 @@ def _loc_scale_given_df(x, df, loc, scale, tol=1e-14, max_iter=2000):
 
 
 def fit_student_t_values(x: np.ndarray, lo_df: float = 1e-2, hi_df: float = 1e6,
-                         tol: float = 1e-9) -> tuple[float, float, float, float]:
+                         tol: float = 1e-9, step_tol: float = 1e-14) -> tuple[float, float, float, float]:
     """Maximum-likelihood (df, loc, scale, log_likelihood) of a Student t.
 
     Location and scale are profiled out by EM for each df, and the profile
-    likelihood is maximised over log(df) by golden-section search.  Returns
-    NaNs when the sample has fewer than 3 distinct values.
+    likelihood is maximised over log(df) by golden-section search, to within
+    ``tol``; EM stops at relative steps below ``step_tol``.  Returns NaNs when
+    the sample has fewer than 3 distinct values.
     """
     x = np.asarray(x, dtype=float)
     x = x[~np.isnan(x)]
@@ -176,7 +204,7 @@ def fit_student_t_values(x: np.ndarray, lo_df: float = 1e-2, hi_df: float = 1e6,
 
     def profile(log_df):
         df = math.exp(log_df)
-        loc, scale = _loc_scale_given_df(x, df, state["loc"], state["scale"])
+        loc, scale = _loc_scale_given_df(x, df, state["loc"], state["scale"], step_tol)
         state["loc"], state["scale"] = loc, scale
         return t_log_likelihood_value(x, df, loc, scale), loc, scale
 

@@ -59,7 +59,7 @@ def _fs(spark: SparkSession, path: str):
 COMPACT_EVERY = 50
 
 
-def _versions(spark: SparkSession, state_dir: str, prefix: str) -> list[int]:
+def complete_versions(spark: SparkSession, state_dir: str, prefix: str) -> list[int]:
     """Complete folders named ``<prefix><batch>``, oldest first."""
     jvm, hpath, fs = _fs(spark, state_dir)
     if not fs.exists(hpath):
@@ -77,8 +77,8 @@ def _read_state(spark: SparkSession, root: str) -> DataFrame:
     """The latest event of every customer: the newest snapshot ``full=<batch>``
     merged with the changes ``v=<batch>`` of later batches."""
     state_dir = _paths(root)["state"]
-    full = _versions(spark, state_dir, "full=")[-1:]
-    changes = [v for v in _versions(spark, state_dir, "v=") if not full or v > full[0]]
+    full = complete_versions(spark, state_dir, "full=")[-1:]
+    changes = [v for v in complete_versions(spark, state_dir, "v=") if not full or v > full[0]]
     paths = [f"{state_dir}/full={v}" for v in full] + [f"{state_dir}/v={v}" for v in changes]
     if not paths:
         return spark.createDataFrame([], STATE_SCHEMA)
@@ -95,11 +95,11 @@ def compact_record_state(spark: SparkSession, root: str) -> str | None:
     newest batch it covers, and returns its path.  The stream does this by
     itself; folders that a snapshot covers are left in place."""
     state_dir = _paths(root)["state"]
-    versions = _versions(spark, state_dir, "v=")
+    versions = complete_versions(spark, state_dir, "v=")
     if not versions:
         return None
     target = f"{state_dir}/full={versions[-1]}"
-    if versions[-1] not in _versions(spark, state_dir, "full="):
+    if versions[-1] not in complete_versions(spark, state_dir, "full="):
         _read_state(spark, root).write.mode("overwrite").parquet(target)
     return target
 
