@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from corvid.plans.records import RECORD_FIELDS, parse_responses
 from corvid.session import scratch_path
-from corvid.sources.tables import SCHEMAS
+from corvid.sources.tables import SCHEMAS, landing_path
 
 RECORD_COLUMNS = ["customer_name", "request_id", *RECORD_FIELDS]
 
@@ -208,7 +208,7 @@ def run_stream_emission_records(spark: SparkSession, data_dir: str) -> DataFrame
     """Runs the record stream over the landed requests and responses until
     both are consumed and returns the record table."""
     root = scratch_path(spark, "stream-records")
-    query = start_record_stream(spark, data_dir, data_dir, root,
-                                globs=("emission_requests.parquet", "estimate_responses.parquet"))
+    query = start_record_stream(spark, landing_path(data_dir, "emission_requests"),
+                                landing_path(data_dir, "estimate_responses"), root)
     query.awaitTermination()
     return read_records(spark, root)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from corvid.session import scratch_path
-from corvid.sources.tables import SCHEMAS
+from corvid.sources.tables import SCHEMAS, landing_path
 from corvid.streaming.records import complete_versions
 
 _COUNTS = ["n_responses", "n_failed", "n_retries", "n_waits", "wait_us"]
@@ -101,8 +101,8 @@ def read_service_health(spark: SparkSession, out_dir: str) -> DataFrame:
 def run_stream_service_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers, failures, retries and waiting times of the estimate service per hour, watched as streams."""
     root = scratch_path(spark, "stream-health")
-    start_health_stream(spark, data_dir, data_dir, os.path.join(root, "out"), os.path.join(root, "checkpoint"),
-                        file_globs=("emission_requests.parquet", "estimate_responses.parquet")).awaitTermination()
+    start_health_stream(spark, landing_path(data_dir, "emission_requests"), landing_path(data_dir, "estimate_responses"),
+                        os.path.join(root, "out"), os.path.join(root, "checkpoint")).awaitTermination()
     return read_service_health(spark, os.path.join(root, "out"))
 
 

@@ -29,7 +29,7 @@ from corvid.functions.columns import label
 from corvid.operators.relational import bounded_broadcast
 from corvid.plans.trips import ENRICHED_TRIPS_SQL, ZONE_ATTRS, enrich_trips
 from corvid.session import scratch_path
-from corvid.sources.tables import SCHEMAS, read_table
+from corvid.sources.tables import SCHEMAS, landing_path, read_table
 
 STREAM_COLUMNS = [
     "business", "pickup_location", "dropoff_location", "date", "time_of_day",
@@ -89,9 +89,8 @@ def run_stream_enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the enrichment stream over the landed trips until every file is
     processed and returns the enriched table."""
     root = scratch_path(spark, "stream-enrich")
-    query = start_enrich_stream(spark, data_dir, read_table(spark, data_dir, "zones"),
-                                os.path.join(root, "out"), os.path.join(root, "checkpoint"),
-                                file_glob="trips.parquet")
+    query = start_enrich_stream(spark, landing_path(data_dir, "trips"), read_table(spark, data_dir, "zones"),
+                                os.path.join(root, "out"), os.path.join(root, "checkpoint"))
     query.awaitTermination()
     return read_enriched(spark, os.path.join(root, "out"))
 

@@ -1,5 +1,6 @@
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -7,6 +8,7 @@ from corvid.plans import records as R
 from corvid.plans import trips as T
 from corvid.sources.tables import read_table
 from corvid.streaming import records as SR
+from corvid.streaming import service as SV
 from corvid.streaming import trips as ST
 from oracle import rows_of_spark
 
@@ -145,3 +147,15 @@ def test_batches_write_their_own_changes_and_fold_them_regularly(spark, sf001, s
             assert changed.count() <= req.count() / 5 * 1.5
     got = rows_of_spark(SR.read_records(spark, root), 9)
     assert got == rows_of_spark(R.run_record_emission_estimates(spark, sf001), 9)
+
+
+@pytest.mark.parametrize("run, tables", [
+    (ST.run_stream_enrich_trips, ["trips", "zones"]),
+    (SR.run_stream_emission_records, ["emission_requests", "estimate_responses"]),
+    (SV.run_stream_service_health, ["emission_requests", "estimate_responses"]),
+])
+def test_streams_read_tables_of_several_files(spark, sf001, scratch, run, tables):
+    for name in tables:
+        read_table(spark, sf001, name).repartition(3).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    want = rows_of_spark(run(spark, sf001), 9)
+    assert want and rows_of_spark(run(spark, scratch), 9) == want
