@@ -134,10 +134,10 @@ def read_current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 def run_stream_monthly_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the monthly count stream over the landed trips and returns the current counts."""
     root = scratch_path(spark, "stream-counts")
-    query = start_monthly_counts_stream(spark, data_dir, read_table(spark, data_dir, "zones"),
+    query = start_monthly_counts_stream(spark, landing_path(data_dir, "trips"),
+                                        read_table(spark, data_dir, "zones"),
                                         os.path.join(root, "out"),
-                                        os.path.join(root, "checkpoint"),
-                                        file_glob="trips.parquet")
+                                        os.path.join(root, "checkpoint"))
     query.awaitTermination()
     return read_current_counts(spark, os.path.join(root, "out"))
 

@@ -151,6 +151,7 @@ def test_batches_write_their_own_changes_and_fold_them_regularly(spark, sf001, s
 
 @pytest.mark.parametrize("run, tables", [
     (ST.run_stream_enrich_trips, ["trips", "zones"]),
+    (ST.run_stream_monthly_trip_counts, ["trips", "zones"]),
     (SR.run_stream_emission_records, ["emission_requests", "estimate_responses"]),
     (SV.run_stream_service_health, ["emission_requests", "estimate_responses"]),
 ])
