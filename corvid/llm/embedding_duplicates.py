@@ -2,16 +2,16 @@
 
 On unit vectors a cosine is a distance, so this is a range join in a metric
 space.  Sampled pivots partition the vectors into cells, each vector living
-with its nearest pivot.  By the triangle inequality a vector ``y`` can only be
-within ``e`` of a vector of cell ``i`` if its distance to pivot ``i`` exceeds
-that to its own pivot by no more than ``2 e``; it is copied to these cells, and
-each cell is joined on its own.  A pair of two cells is compared in the lower
-one only.
-
-Cells are compared in blocks of bounded size, so neither a dense cell nor a
-large group of copies gathers in one task, and what leaves a block grows with
-its vectors, not its pairs: link counts, and one edge from each vector to the
-smallest vector it is connected with there.
+with its nearest pivot, and cells are cut into blocks of bounded size.  Every
+block knows how near and how far its vectors are from each pivot.  By the
+triangle inequality two blocks can only hold vectors within ``e`` of each other
+if these ranges come within ``e`` for every pivot; only such blocks are compared.
+
+A vector is stored in one block and blocks are joined where they are, so disk
+grows with the vectors, not with the comparisons.  Neither a dense cell nor a
+large group of copies gathers in one task, and what leaves a comparison grows
+with its vectors, not its pairs: link counts, and one edge from each vector to
+the smallest vector it is connected with there.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from corvid.llm.tables import read, stored
 from corvid.operators.iterative import connected_min_label
 
-#: Least cosine of linked vectors, pivots, and vectors on each side of a block.
+#: Least cosine of linked vectors, pivots, and vectors in a block.
 SIMILARITY, PIVOTS, BLOCK = 0.95, 32, 2_000
 
 
@@ -55,42 +55,40 @@ def unit_vectors(embeddings: DataFrame) -> DataFrame:
             .select("vec_id", unit(F.col("embedding").cast("array<double>")).alias("unit")))
 
 
-def assign_cells(vectors: DataFrame, pivots: np.ndarray, reach: float) -> DataFrame:
-    """One row per vector and cell it takes part in, with ``home`` set in the
-    cell of its nearest pivot.  Copies go to lower cells only."""
+def assign_cells(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """Adds each vector's ``cell``, the number of its nearest pivot."""
+
+    @F.pandas_udf("int")
+    def nearest(units: pd.Series) -> pd.Series:
+        return pd.Series((np.stack(units) @ pivots.T).argmax(axis=1))
+
+    return vectors.withColumn("cell", nearest("unit"))
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 2048):
-                part = batch.slice(at, 2048)
-                x = np.stack(part.column(1).to_numpy(zero_copy_only=False))
-                far = np.sqrt(np.maximum(2 - 2 * x @ pivots.T, 0))
-                own = far.argmin(axis=1)
-                near = far <= far[np.arange(len(x)), own][:, None] + 2 * reach + 1e-9
-                row, cell = np.nonzero(near & (np.arange(len(pivots)) <= own[:, None]))
-                yield pa.record_batch(
-                    [part.column(0).take(pa.array(row)), part.column(1).take(pa.array(row)),
-                     pa.array(cell.astype(np.int32)), pa.array(cell == own[row])],
-                    ["vec_id", "unit", "cell", "home"])
 
-    return vectors.mapInArrow(assign, "vec_id long, unit array<double>, cell int, home boolean")
+def _pack(pivots: np.ndarray):
+    def pack(rows: pa.Table) -> pa.Table:
+        """One row with the vectors of a block and their range of distances to each pivot."""
+        ids = rows.column("vec_id").to_numpy()
+        units = rows.column("unit").combine_chunks().flatten().to_numpy()
+        far = np.sqrt(np.maximum(2 - 2 * units.reshape(len(ids), -1) @ pivots.T, 0))
+        return pa.table({"block": [int(ids.min())], "ids": [ids], "units": [units],
+                         "low": [far.min(axis=0)], "high": [far.max(axis=0)]})
+
+    return pack
 
 
 def _compare(similarity: float):
-    def compare(block: pa.Table) -> pa.Table:
-        """Counts the links of one block and connects its vectors."""
-        side = block.column("side").to_numpy()
-        home = block.column("home").to_numpy()
-        ids = block.column("vec_id").to_numpy()
-        unit = block.column("unit").combine_chunks()
-        x = unit.flatten().to_numpy().reshape(len(ids), -1)
-        a, b = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
-        i, j = np.nonzero(x[a] @ x[b].T >= similarity)
-        i, j = a[i], b[j]
-        other = ids[i] != ids[j]
-        # vectors of the cell meet twice, once on each side; copies only once
-        links = (np.bincount(i[other], minlength=len(ids))
-                 + np.bincount(j[other & ~home[j]], minlength=len(ids)))
+    def links(ids: np.ndarray, x: np.ndarray, others: np.ndarray, y: np.ndarray) -> pa.RecordBatch:
+        """Counts the links between two blocks, or within one, and connects their vectors."""
+        within = ids[0] == others[0]
+        i, j = np.nonzero(x.reshape(len(ids), -1) @ y.reshape(len(others), -1).T >= similarity)
+        if within:
+            i, j = i[i != j], j[i != j]
+        else:
+            j, ids = j + len(ids), np.concatenate([ids, others])
+        found = np.bincount(i, minlength=len(ids))
+        if not within:
+            found += np.bincount(j, minlength=len(ids))
         root = ids.copy()
         while True:
             before = root.copy()
@@ -98,8 +96,13 @@ def _compare(similarity: float):
             np.minimum.at(root, i, root[j])
             if (root == before).all():
                 break
-        seen = (links > 0) | (root != ids)
-        return pa.table({"vec_id": ids[seen], "links": links[seen], "root": root[seen]})
+        seen = found > 0
+        return pa.record_batch({"vec_id": ids[seen], "links": found[seen], "root": root[seen]})
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                yield links(*(column[row].values.to_numpy() for column in batch.columns))
 
     return compare
 
@@ -121,20 +124,21 @@ def link_embeddings(embeddings: DataFrame, similarity: float = SIMILARITY,
                            F.col("vec_id").alias("component_id"))
     if not pivots:
         return alone
-    cells = stored(assign_cells(usable, np.array(pivots), math.sqrt(max(0.0, 2 - 2 * similarity))),
-                   "vector-cells")
-    size = {r["cell"]: r for r in cells.groupBy("cell").agg(
-        F.count_if("home").alias("home"), F.count("*").alias("all")).collect()}
-    pieces = lambda n: F.element_at(F.create_map(*[F.lit(int(x)) for c, r in size.items() for x in (
-        c, max(1, math.ceil(r[n] / block)))]), F.col("cell"))
-    hashed = F.xxhash64("vec_id")
-    rows = F.lit(0).cast("int").alias("side"), F.lit(1).cast("int").alias("side")
-    left = (cells.filter("home").withColumn("a", F.pmod(hashed, pieces("home")).cast("int"))
-            .withColumn("b", F.explode(F.sequence(F.lit(0), pieces("all") - 1))).select("*", rows[0]))
-    right = (cells.withColumn("b", F.pmod(hashed, pieces("all")).cast("int"))
-             .withColumn("a", F.explode(F.sequence(F.lit(0), pieces("home") - 1))).select("*", rows[1]))
-    found = stored(left.unionByName(right).groupBy("cell", "a", "b").applyInArrow(
-        _compare(similarity), "vec_id long, links long, root long"), "vector-links")
+    pivots = np.array(pivots)
+    cells = assign_cells(usable, pivots)
+    pieces = F.create_map(*[F.lit(x) for r in cells.groupBy("cell").count().collect()
+                            for x in (r["cell"], math.ceil(r["count"] / block))])
+    blocks = stored(
+        cells.withColumn("piece", F.pmod(F.xxhash64("vec_id"), F.element_at(pieces, F.col("cell"))))
+        .groupBy("cell", "piece").applyInArrow(
+            _pack(pivots), "block long, ids array<long>, units array<double>, low array<double>, high array<double>")
+        .repartition(2 * usable.sparkSession.sparkContext.defaultParallelism), "vector-blocks")
+    a, b = blocks.alias("a"), blocks.alias("b")
+    gap = lambda x, y: F.array_max(F.zip_with(f"{x}.low", f"{y}.high", lambda low, high: low - high))
+    reach = math.sqrt(max(0.0, 2 - 2 * similarity)) + 1e-6
+    near = (F.col("a.block") <= F.col("b.block")) & (F.greatest(gap("a", "b"), gap("b", "a")) <= reach)
+    found = stored(a.join(b, near).select("a.ids", "a.units", "b.ids", "b.units").toDF("ids", "units", "others", "theirs")
+                   .mapInArrow(_compare(similarity), "vec_id long, links long, root long"), "vector-links")
     labels = connected_min_label(found.filter("vec_id <> root").select(
         F.col("vec_id").alias("a"), F.col("root").alias("b")))
     return (vectors.select("vec_id")

@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from corvid.llm import (centroids, decontamination, embedding_duplicates, lexical_search, license_scan,
@@ -232,3 +233,14 @@ def test_empty_tables(spark, docs):
     assert near_duplicates.near_duplicate_groups(none).count() == 0
     assert license_scan.scan_licenses(none).count() == 0
     assert packing.pack_documents(none, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).count() == 0
+
+
+def test_embeddings_are_stored_once_however_many_blocks_meet(spark, monkeypatch):
+    tables, store = {}, embedding_duplicates.stored
+    monkeypatch.setattr(embedding_duplicates, "stored",
+                        lambda df, name: tables.setdefault(name, store(df, name)))
+    vectors = np.random.default_rng(5).normal(size=(200, 16))
+    embedding_duplicates.link_embeddings(spark.createDataFrame(
+        [(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>"), n_pivots=4, block=20)
+    kept = tables["vector-blocks"].select(F.explode("ids").alias("vec_id"))
+    assert kept.count() == kept.distinct().count() == 200
