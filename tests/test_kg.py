@@ -192,3 +192,11 @@ def test_semi_naive_fixpoint_equals_naive(spark, sf01):
     cols = ["s", "p", "o_kind", "o_lex", "o_datatype", "o_lang", "derived"]
     assert sorted(map(tuple, fast.select(*cols).collect()), key=str) == \
         sorted(map(tuple, slow.select(*cols).collect()), key=str)
+
+
+def test_links_are_found_without_shuffling_pairs(spark, sf001):
+    triples = read_table(spark, sf001, "kg_triples")
+    for links in (I.link_by_shared_value(triples), I.link_siblings(triples)):
+        plan = links._jdf.queryExecution().executedPlan().toString()
+        assert "Exchange" not in plan[:plan.index("Join")]
+        assert links.count() == links.distinct().count()
