@@ -194,6 +194,33 @@ def test_semi_naive_fixpoint_equals_naive(spark, sf01):
         sorted(map(tuple, slow.select(*cols).collect()), key=str)
 
 
+@pytest.mark.parametrize("inverse", [False, True])
+def test_links_within_groups_are_complete_but_not_stored(spark, scratch, monkeypatch, inverse):
+    n = 60
+    rows = [(f"di:b{i}", p, o) for i in range(n) for p, o in [
+        ("rdf:type", "di:brewery"), ("di:hasHeadquartersInCity", "di:x"), ("di:hasParentCompany", "di:p")]]
+    rows += [("di:c", "rdf:type", "di:Coffeehouse"), ("di:c", "di:hasHeadquartersInCity", "di:x"),
+             ("di:b0", "di:hasSharedHqCity", "di:b1"), ("di:brewery", "rdfs:subClassOf", "di:industry"),
+             ("di:Coffeehouse", "rdfs:subClassOf", "di:industry"), ("di:hasSharedHqCity", "rdfs:range", "di:neighbour")]
+    if inverse:
+        rows.append(("di:hasSharedHqCity", "owl:inverseOf", "di:sharesHqCity"))
+    monkeypatch.setattr(I, "scratch_path", lambda spark, name: os.path.join(scratch, name))
+    full = I.materialize_inferences(_g(spark, rows)).collect()
+    got = {(r.s, r.p, r.o_lex) for r in full}
+    assert len(got) == len(full)
+    everyone = [f"di:b{i}" for i in range(n)] + ["di:c"]
+    for p, members in [("di:hasSharedHqCity", everyone), ("di:hasSiblingCompany", everyone[:-1]),
+                       ("di:sharesHqCity", everyone if inverse else [])]:
+        assert {(s, o) for s, q, o in got if q == p} == {(a, b) for a in members for b in members if a != b}
+    classes = {(s, o) for s, p, o in got if p == "rdf:type"}
+    assert {s for s, c in classes if c == "di:neighbour"} == set(everyone)
+    assert {s for s, c in classes if c == "di:siblingBrewery"} == set(everyone[:-1])
+    assert {s for s, c in classes if c == "di:commonHqCityBrewery"} == set(everyone[:-1])
+    assert not {s for s, c in classes if c == "di:commonHqCityCoffeeHouse"}
+    stored = spark.read.option("recursiveFileLookup", "true").parquet(os.path.join(scratch, "materialize"))
+    assert inverse or stored.count() < 20 * n
+
+
 def test_links_are_found_without_shuffling_pairs(spark, sf001):
     triples = read_table(spark, sf001, "kg_triples")
     for links in (I.link_by_shared_value(triples), I.link_siblings(triples)):
