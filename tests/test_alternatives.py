@@ -3,8 +3,11 @@
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from corvid.operators import similarity
 from corvid.operators.similarity import most_similar_sets
 from corvid.plans import alternatives
 from corvid.sources.tables import SCHEMAS
@@ -20,6 +23,33 @@ def test_alternatives_match_sql(spark, which):
 
 @pytest.mark.parametrize("seed", [1, 2])
 def test_similar_sets_match_comparing_all_pairs(spark, seed):
+    compare_all_pairs(spark, seed)
+
+
+def test_similar_sets_in_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "BLOCK", 7)
+    monkeypatch.setattr(similarity, "BLOCKS_IN_TASK", 5)
+    compare_all_pairs(spark, 3)
+
+
+def test_shared_elements_are_counted_in_parts(monkeypatch):
+    sets = [[1, 2, 3], [2, 3], [3, 9], [4]]
+    blocks = pa.StructArray.from_arrays([pa.array(range(4)), pa.array(sets)], ["id", "elements"])
+    monkeypatch.setattr(similarity, "COUNTED", 2)
+    sizes, elements = np.array([3, 1, 2]), pa.array([3, 2, 8, 4, 1, 3])
+    assert similarity._Search(blocks, 1).shared(sizes, elements).tolist() == [[2, 0, 2], [2, 0, 1], [1, 0, 1], [0, 1, 0]]
+
+
+def test_pairs_of_sets_are_not_shuffled(spark):
+    # every query shares an element with every candidate
+    sets = spark.range(1500).selectExpr("id", "id AS name", "array(-1L, id) AS elements")
+    found = most_similar_sets(sets, sets, 2)
+    assert found.count() == 3000
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert found.filter("query = candidate AND similarity = 1").count() == 1500
+
+
+def compare_all_pairs(spark, seed):
     rng = random.Random(seed)
     # a few elements are in most sets, many in hardly any
     weights = [1 / (i + 1) for i in range(60)]
